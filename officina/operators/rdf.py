@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officina.functions.ids import extract_id
+from officina.workspace import run_dir
 
 KEY = "cip13"
 _CHUNK = 4096
@@ -50,8 +51,9 @@ def pivot_predicates(statements: DataFrame, predicates: Mapping[str, str], id_co
     id extracted from the value instead of the value itself.
 
     Plan: one scan, one aggregation to (key, column, value, count) combined
-    map-side, inner joins of the per-column sides on the key (adaptive
-    execution splits skewed keys), then expansion by the product of counts."""
+    map-side and staged in the shared work folder, inner joins of the
+    per-column sides on the key (adaptive execution splits skewed keys), then
+    expansion by the product of counts. Runs the staging job when called."""
     by_iri = {iri: name for name, iri in predicates.items()}
     column_of = reduce(lambda acc, kv: acc.when(F.col("predicate") == F.lit(kv[0]), F.lit(kv[1])),
                        list(by_iri.items())[1:],
@@ -59,6 +61,12 @@ def pivot_predicates(statements: DataFrame, predicates: Mapping[str, str], id_co
     relevant = with_key(statements.where(F.col("predicate").isin(list(by_iri))), key)
     counted = relevant.groupBy(key, column_of.alias("_column"), F.col("object").alias("_value")).agg(
         F.count(F.lit(1)).alias("_n"))
+    # Written once, partitioned by column: otherwise each side's filter is
+    # pushed below the aggregation and the dump is scanned once per column.
+    spark = statements.sparkSession
+    staged = f"{run_dir(spark, 'pivot')}/values"
+    counted.write.partitionBy("_column").parquet(staged)
+    counted = spark.read.parquet(staged)
     sides = []
     for name in predicates:
         side = counted.where(F.col("_column") == F.lit(name))

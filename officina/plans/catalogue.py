@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from officina.operators.versions import changes, latest_per_key, version_ranges
 from officina.plans import pricelist
-from officina.plans.workspace import path_exists, run_dir
+from officina.workspace import path_exists, run_dir
 from officina.sources.files import write_parquet
 
 ORDER = ["release", "file", "line_no"]

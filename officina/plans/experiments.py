@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from officina.ml import classifier
 from officina.operators import profiling
 from officina.plans import spec, training
-from officina.plans.workspace import materialize, run_dir
+from officina.workspace import materialize, run_dir
 from officina.sources.files import write_parquet
 
 FEATURE, LABEL = "codeSub", "idclass"

@@ -14,7 +14,7 @@ from officina.functions.amounts import parse_decimal_comma, strip_percent
 from officina.operators import cleaning, quality
 from officina.operators.relational import preview
 from officina.plans import spec
-from officina.plans.workspace import run_dir
+from officina.workspace import run_dir
 from officina.sources import delimited
 from officina.sources.files import table, write_json_lines, write_parquet
 

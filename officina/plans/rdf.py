@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 from officina.functions.dates import parse_date
 from officina.operators import rdf
 from officina.plans import spec
-from officina.plans.workspace import run_dir
+from officina.workspace import run_dir
 from officina.sources.files import table, write_parquet
 from officina.sources.ntriples import parse_ntriples
 

@@ -18,7 +18,7 @@ from officina.functions.hashing import split_bucket
 from officina.operators import profiling
 from officina.operators.relational import contains_any, exclude_keywords, filter_equals, filter_members, require_not_null
 from officina.plans import catalogue, pricelist, spec
-from officina.plans.workspace import run_dir
+from officina.workspace import run_dir
 from officina.sources.files import table, write_json_lines, write_parquet
 from officina.sources.jsonlines import parse_id_lines
 
