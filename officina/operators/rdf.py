@@ -43,6 +43,33 @@ def expand_by_count(df: DataFrame, count_col: str) -> DataFrame:
     return chunks.withColumn("_rep", F.explode(F.array_repeat(F.lit(True), size))).drop("_chunk", "_rep", count_col)
 
 
+def count_values(statements: DataFrame, predicates: Mapping[str, str], key: str = KEY) -> DataFrame:
+    """(key, _column, _value, _n): distinct values of the chosen predicates per
+    key with their number of statements, combined map-side."""
+    names = list(predicates.items())
+    column_of = F.when(F.col("predicate") == F.lit(names[0][1]), F.lit(names[0][0]))
+    for name, iri in names[1:]:
+        column_of = column_of.when(F.col("predicate") == F.lit(iri), F.lit(name))
+    relevant = with_key(statements.where(F.col("predicate").isin([iri for _, iri in names])), key)
+    return relevant.groupBy(key, column_of.alias("_column"), F.col("object").alias("_value")).agg(
+        F.count(F.lit(1)).alias("_n"))
+
+
+def pivot_counts(counted: DataFrame, predicates: Mapping[str, str] | Sequence[str], id_columns: Sequence[str] = (),
+                 key: str = KEY) -> DataFrame:
+    """Wide rows from value counts: the per-column sides are joined on the key
+    and each combination is repeated by the product of its counts."""
+    sides = []
+    for name in predicates:
+        side = counted.where(F.col("_column") == F.lit(name))
+        value = extract_id("_value") if name in id_columns else F.col("_value")
+        sides.append(side.select(key, value.alias(name), F.col("_n").alias(f"_n_{name}")))
+    joined = reduce(lambda a, b: a.join(b, key), sides)
+    product = reduce(lambda a, b: a * b, [F.col(f"_n_{name}") for name in predicates])
+    joined = joined.withColumn("_n", product).drop(*[f"_n_{name}" for name in predicates])
+    return expand_by_count(joined, "_n").select(key, *predicates)
+
+
 def pivot_predicates(statements: DataFrame, predicates: Mapping[str, str], id_columns: Sequence[str] = (),
                      key: str = KEY) -> DataFrame:
     """Wide table: for each key, one row per combination of one statement of
@@ -54,28 +81,13 @@ def pivot_predicates(statements: DataFrame, predicates: Mapping[str, str], id_co
     map-side and staged in the shared work folder, inner joins of the
     per-column sides on the key (adaptive execution splits skewed keys), then
     expansion by the product of counts. Runs the staging job when called."""
-    by_iri = {iri: name for name, iri in predicates.items()}
-    column_of = reduce(lambda acc, kv: acc.when(F.col("predicate") == F.lit(kv[0]), F.lit(kv[1])),
-                       list(by_iri.items())[1:],
-                       F.when(F.col("predicate") == F.lit(list(by_iri)[0]), F.lit(list(by_iri.values())[0])))
-    relevant = with_key(statements.where(F.col("predicate").isin(list(by_iri))), key)
-    counted = relevant.groupBy(key, column_of.alias("_column"), F.col("object").alias("_value")).agg(
-        F.count(F.lit(1)).alias("_n"))
+    counted = count_values(statements, predicates, key)
     # Written once, partitioned by column: otherwise each side's filter is
     # pushed below the aggregation and the dump is scanned once per column.
     spark = statements.sparkSession
     staged = f"{run_dir(spark, 'pivot')}/values"
     counted.write.partitionBy("_column").parquet(staged)
-    counted = spark.read.parquet(staged)
-    sides = []
-    for name in predicates:
-        side = counted.where(F.col("_column") == F.lit(name))
-        value = extract_id("_value") if name in id_columns else F.col("_value")
-        sides.append(side.select(key, value.alias(name), F.col("_n").alias(f"_n_{name}")))
-    joined = reduce(lambda a, b: a.join(b, key), sides)
-    product = reduce(lambda a, b: a * b, [F.col(f"_n_{name}") for name in predicates])
-    joined = joined.withColumn("_n", product).drop(*[f"_n_{name}" for name in predicates])
-    return expand_by_count(joined, "_n").select(key, *predicates)
+    return pivot_counts(spark.read.parquet(staged), predicates, id_columns, key)
 
 
 def key_overlap(statements: DataFrame, left_iri: str, right_iri: str, key: str = KEY) -> DataFrame:

@@ -22,6 +22,55 @@ from officina.workspace import run_dir
 from officina.sources.files import table, write_json_lines, write_parquet
 from officina.sources.jsonlines import parse_id_lines
 
+# DuckDB statements of the composition queries, over views named after the
+# tables; they state each result in plain SQL and serve as its test oracle.
+_ROUTE_TESTS = " OR ".join(f"contains({c}, '{k}')" for c in ("ref", "forme")
+                           for k in ("inject", "perf", "seringue", "stylo", "vaccin"))
+ROUTE_FILTER_SQL = f"""
+SELECT cis, forme, codeSub, substance, dosage, ref, nature, link_no
+FROM compositions
+WHERE NOT ({_ROUTE_TESTS}) AND nature = 'SA'
+"""
+DUPLICATE_ROWS_SQL = """
+SELECT cis, forme, codeSub, substance, dosage, ref, nature, link_no, count(*) AS copies
+FROM compositions
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+SUBSTANCE_TOP_SQL = """
+WITH per AS (
+  SELECT codeSub, count(DISTINCT cis) AS products, count(*) AS rows, min(substance) AS substance
+  FROM compositions WHERE nature = 'SA' GROUP BY codeSub)
+SELECT CAST(row_number() OVER (ORDER BY products DESC, rows DESC, codeSub) AS INTEGER) AS rank,
+       codeSub, substance, products, rows
+FROM per ORDER BY rank LIMIT 20
+"""
+HEAVY_SUBSTANCES_SQL = """
+SELECT codeSub, count(*) AS approx_rows, (SELECT count(*) FROM compositions) AS total_rows
+FROM compositions
+GROUP BY codeSub
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM compositions)
+"""
+CLASS_LINES_SQL = """
+WITH objects AS (
+  SELECT line AS j FROM class_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT')
+SELECT
+  CASE WHEN json_type(j, '$.cip') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.cip') AS BIGINT)
+       WHEN json_type(j, '$.cip') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.cip'), '[0-9]+')
+       THEN TRY_CAST(json_extract_string(j, '$.cip') AS BIGINT) END AS cip7,
+  CASE WHEN json_type(j, '$.idclass') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.idclass') AS BIGINT)
+       WHEN json_type(j, '$.idclass') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.idclass'), '[0-9]+')
+       THEN TRY_CAST(json_extract_string(j, '$.idclass') AS BIGINT) END AS idclass
+FROM objects
+"""
+CLASS_CONFLICTS_SQL = f"""
+WITH parsed AS ({CLASS_LINES_SQL}),
+complete AS (SELECT * FROM parsed WHERE cip7 IS NOT NULL AND idclass IS NOT NULL)
+SELECT cip7, count(DISTINCT idclass) AS classes, count(*) AS lines, min(idclass) AS smallest_class,
+       max(idclass) AS largest_class
+FROM complete GROUP BY cip7 HAVING count(DISTINCT idclass) >= 2
+"""
+
 TRAINING_COLUMNS = ["cis", "cip7", "cip13", "idclass", "codeSub", "forme", "ref", "nature", "substance", "dosage",
                     "product", "libelle", "statut_admin", "amm", "prix_final", "taux_de_remboursement"]
 
