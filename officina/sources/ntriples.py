@@ -39,26 +39,39 @@ def parse_ntriples(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     object's unescaped lexical value (IRIs and blank nodes as written),
     ``lang``, ``datatype`` (with brackets) and ``object_kind`` (``iri``,
     ``blank`` or ``literal``). Comments, empty and malformed lines give no
-    row; repeated lines give repeated rows."""
-    trimmed = F.regexp_replace(F.col(line_col), r"^[ \t]+|[ \t]+$", "")
-    parts = lines.select(*keep, F.split(trimmed, r"[ \t]+", 3).alias("_p"))
+    row; repeated lines give repeated rows.
+
+    Per line this costs one split and one validating regular expression; the
+    parts of a valid literal are then cut out by position (its closing quote
+    is the last quote of the term, as tags and datatype IRIs hold none)."""
+    trimmed = F.expr(f"trim(BOTH ' \t' FROM `{line_col}`)")
+    parts = spread(lines).select(*keep, F.split(trimmed, r"[ \t]+", 3).alias("_p"))
     parts = parts.select(*keep, F.get("_p", 0).alias("subject"), F.get("_p", 1).alias("predicate"),
                          F.regexp_extract(F.get("_p", 2), _OBJECT_AND_DOT, 1).alias("_term"))
-    parts = parts.where(F.col("subject").rlike(_SUBJECT) & F.col("predicate").rlike(_PREDICATE)
-                        & (F.col("_term") != ""))
     term = F.col("_term")
+    valid = (term != "") & F.col("subject").rlike(_SUBJECT) & F.col("predicate").rlike(_PREDICATE)
     literal = term.startswith('"')
-    lexical = F.regexp_extract(term, f"^{_LITERAL}$", 1)
-    lang = F.nullif(F.regexp_extract(term, f"^{_LITERAL}$", 2), F.lit(""))
-    datatype = F.nullif(F.regexp_extract(term, f"^{_LITERAL}$", 3), F.lit(""))
+    suffix = F.substring_index(term, '"', -1)
+    lexical = F.expr("substring(_term, 2, length(_term) - length(substring_index(_term, '\"', -1)) - 2)")
     kind = F.when(literal, "literal").when(term.startswith("_:"), "blank").otherwise("iri")
-    return parts.select(
-        *keep, "subject", "predicate",
+    statement = F.struct(
+        F.col("subject"), F.col("predicate"),
         F.when(literal, unescape_literal(lexical)).otherwise(term).alias("object"),
-        F.when(literal, lang).alias("lang"),
-        F.when(literal, datatype).alias("datatype"),
+        F.when(literal & suffix.startswith("@"), F.substring(suffix, 2, 1 << 30)).alias("lang"),
+        F.when(literal & suffix.startswith("^^"), F.substring(suffix, 3, 1 << 30)).alias("datatype"),
         kind.alias("object_kind"),
     )
+    # A generator instead of a filter: a filter would be pushed below the
+    # projections and re-run the split and regular expressions per line.
+    return parts.select(*keep, F.inline(F.when(valid, F.array(statement))))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions a scan that yields fewer partitions than the
+    cluster has cores, so a CPU-heavy parse uses all of them; large inputs
+    already split into many partitions and are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
