@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from officina.functions.amounts import corrected_price, null_if_negative, parse_amount, parse_decimal_comma, strip_percent
 from officina.operators.quality import FAILED_RULE, FAILED_STEP, tag_first_failure
-from officina.operators.relational import drop_incomplete, filter_equals
+from officina.operators.relational import drop_incomplete, filter_equals, where_computed
 
 
 def audit_tagged(typed: DataFrame, key_rules: Sequence[tuple[str, str]],
@@ -47,8 +47,8 @@ def clean_audited(typed: DataFrame, key_rules: Sequence[tuple[str, str]],
     ``failed_rule``."""
     tagged = audit_tagged(typed, key_rules, amount_rules, **names)
     amount_cols = [c for _, c in amount_rules]
-    clean = amounts_as_double(tagged.where(F.col(FAILED_STEP).isNull()), amount_cols).select(*typed.columns)
-    rejects = tagged.where(F.col(FAILED_STEP).isNotNull())
+    clean = amounts_as_double(where_computed(tagged, F.col(FAILED_STEP).isNull()), amount_cols).select(*typed.columns)
+    rejects = where_computed(tagged, F.col(FAILED_STEP).isNotNull())
     return clean, rejects
 
 
@@ -68,7 +68,11 @@ def clean_strict(typed: DataFrame, subset: Sequence[str] | None = None, base: st
     NULL, then keep only rows without any NULL (in ``subset`` if given)."""
     parsed = strict_amounts(typed, base, tax, final)
     parsed = parsed.withColumns({c: null_if_negative(c) for c in (base, tax, final)})
-    return amounts_as_double(drop_incomplete(parsed, subset), [base, tax, final])
+    cols = list(subset) if subset else parsed.columns
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    return amounts_as_double(where_computed(parsed, complete), [base, tax, final])
 
 
 def active_catalogue(clean: DataFrame, status: Mapping[str, str], drop: Sequence[str] = ("prix_de_base", "taxe"),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officina.functions.ids import extract_id
+from officina.operators.relational import where_computed
 from officina.workspace import run_dir
 
 KEY = "cip13"
@@ -25,7 +26,7 @@ _CHUNK = 4096
 def with_key(statements: DataFrame, key: str = KEY) -> DataFrame:
     """Adds the numeric id taken from the subject (first 7-13 digit run);
     statements without one are dropped."""
-    return statements.withColumn(key, extract_id("subject")).where(F.col(key).isNotNull())
+    return where_computed(statements.withColumn(key, extract_id("subject")), F.col(key).isNotNull())
 
 
 def select_predicate(statements: DataFrame, iri: str, name: str = "value", key: str = KEY) -> DataFrame:

@@ -29,6 +29,16 @@ def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
     return df.drop(*cols)
 
 
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Keeps the rows where ``condition`` is true, testing it after the
+    projection that computes its inputs. A plain ``where`` on computed
+    columns is pushed below that projection and the optimizer substitutes the
+    computing expressions into the test, re-running them (a decode, a split,
+    regular expressions) once per reference; rows drawn from a 0-or-1 element
+    array by a generator are filtered where they are."""
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns])))))
+
+
 def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
     """AND of exact equalities; case, accents and spaces must match."""
     preds = [F.col(c) == F.lit(v) for c, v in conditions.items()]

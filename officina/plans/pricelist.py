@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from officina.functions.amounts import parse_decimal_comma, strip_percent
 from officina.operators import cleaning, quality
-from officina.operators.relational import preview
+from officina.operators.relational import preview, where_computed
 from officina.plans import spec
 from officina.workspace import run_dir
 from officina.sources import delimited
@@ -94,10 +94,10 @@ def clean_and_log(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     record). Returns the two paths. Both writes rescan the lines instead of
     caching them, which stays cheap because parsing is pure expressions."""
     tagged = tagged_lines(lines, keep=("file", "line_no", "text"))
-    clean = cleaning.amounts_as_double(tagged.where(F.col(quality.FAILED_STEP).isNull()), AMOUNT_COLUMNS)
+    clean = cleaning.amounts_as_double(where_computed(tagged, F.col(quality.FAILED_STEP).isNull()), AMOUNT_COLUMNS)
     clean_path, reject_path = f"{out_dir}/clean", f"{out_dir}/rejects"
     write_parquet(clean.select("file", "line_no", *TYPED_COLUMNS), clean_path)
-    rejects = tagged.where(F.col(quality.FAILED_STEP).isNotNull()).select(
+    rejects = where_computed(tagged, F.col(quality.FAILED_STEP).isNotNull()).select(
         "file", "line_no", F.col(quality.FAILED_RULE).alias("rule"), F.col("text").alias("record"))
     write_json_lines(rejects, reject_path)
     return clean_path, reject_path
@@ -210,7 +210,7 @@ def duplicate_package_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     cip13 = [i for i, f in enumerate(spec.PRICE_LIST_LAYOUT) if f.column == "cip13"][0]
     keyed = typed.select("release", delimited.typed_value(spec.PRICE_LIST_LAYOUT[cip13],
                                                           delimited.raw_field(cip13)).alias("cip13"), "text")
-    grouped = keyed.where(F.col("cip13").isNotNull()).groupBy("release", "cip13").agg(
+    grouped = where_computed(keyed, F.col("cip13").isNotNull()).groupBy("release", "cip13").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("text").alias("distinct_records"))
     return grouped.where(F.col("lines") >= 2)
 

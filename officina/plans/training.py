@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from officina.functions.amounts import strip_percent
 from officina.functions.hashing import split_bucket
 from officina.operators import profiling
-from officina.operators.relational import contains_any, exclude_keywords, filter_equals, filter_members, require_not_null
+from officina.operators.relational import contains_any, exclude_keywords, filter_equals, filter_members, where_computed
 from officina.plans import catalogue, pricelist, spec
 from officina.workspace import run_dir
 from officina.sources.files import table, write_json_lines, write_parquet
@@ -94,7 +94,7 @@ def class_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_classes(classes: DataFrame) -> DataFrame:
-    return require_not_null(classes, ["cip7", "idclass"])
+    return where_computed(classes, F.col("cip7").isNotNull() & F.col("idclass").isNotNull())
 
 
 def active_current(current: DataFrame) -> DataFrame:
@@ -131,9 +131,9 @@ def build_training_table(spark: SparkSession, data_dir: str, out_dir: str) -> st
     from officina.operators.quality import FAILED_RULE, FAILED_STEP
     from officina.operators.cleaning import amounts_as_double
 
-    write_json_lines(tagged.where(F.col(FAILED_STEP).isNotNull()).select(
+    write_json_lines(where_computed(tagged, F.col(FAILED_STEP).isNotNull()).select(
         "file", "line_no", F.col(FAILED_RULE).alias("rule"), F.col("text").alias("record")), f"{out_dir}/rejects")
-    clean = amounts_as_double(tagged.where(F.col(FAILED_STEP).isNull()), pricelist.AMOUNT_COLUMNS)
+    clean = amounts_as_double(where_computed(tagged, F.col(FAILED_STEP).isNull()), pricelist.AMOUNT_COLUMNS)
     clean.select(*catalogue.CATALOGUE_COLUMNS).write.partitionBy("file").parquet(f"{out_dir}/clean")
     staged = spark.read.parquet(f"{out_dir}/clean")
     current_path = catalogue.merge_files(spark, staged, catalogue.files_by_arrival(lines), f"{out_dir}/catalogue")

@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, LongType
 from officina.functions.dates import parse_date
 from officina.functions.ids import digits_fitting
 from officina.functions.text import decode_windows_1252, strip_line_break
+from officina.operators.relational import where_computed
 
 FIELDS = "_fields"
 
@@ -56,8 +57,8 @@ def decode_lines(lines: DataFrame, bytes_col: str = "line", text_col: str = "tex
 
 def data_lines(decoded: DataFrame, header_lines: int = 1, line_no_col: str = "line_no",
                text_col: str = "text") -> DataFrame:
-    """Drops the header line(s) and empty lines."""
-    return decoded.where((F.col(line_no_col) > header_lines) & (F.col(text_col) != ""))
+    """Drops the header line(s) (a filter pushed into the scan) and empty lines."""
+    return where_computed(decoded.where(F.col(line_no_col) > header_lines), F.col(text_col) != "")
 
 
 def with_fields(df: DataFrame, sep: str = "\t", text_col: str = "text") -> DataFrame:
@@ -122,7 +123,7 @@ def drop_malformed(lines: DataFrame, layout: list[Field], **opts) -> DataFrame:
     """Typed scan keeping only lines that satisfy the layout: right field
     count and every typed field empty or valid. Decided per line."""
     tagged = scan_with_reason(lines, layout, **opts)
-    return tagged.where(F.col("reason").isNull()).drop("reason", "record")
+    return where_computed(tagged, F.col("reason").isNull()).drop("reason", "record")
 
 
 def quarantine(lines: DataFrame, layout: list[Field], **opts) -> tuple[DataFrame, DataFrame]:
@@ -130,6 +131,6 @@ def quarantine(lines: DataFrame, layout: list[Field], **opts) -> tuple[DataFrame
     kept key columns, a stable ``reason`` and the raw decoded ``record``."""
     keep = opts.get("keep", ("file", "line_no"))
     tagged = scan_with_reason(lines, layout, **opts)
-    good = tagged.where(F.col("reason").isNull()).drop("reason", "record")
-    bad = tagged.where(F.col("reason").isNotNull()).select(*keep, "reason", "record")
+    good = where_computed(tagged, F.col("reason").isNull()).drop("reason", "record")
+    bad = where_computed(tagged, F.col("reason").isNotNull()).select(*keep, "reason", "record")
     return good, bad

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from officina.functions.ids import digits_fitting
+from officina.operators.relational import where_computed
 
 _CORRUPT = "_corrupt"
 
@@ -24,5 +25,5 @@ def parse_id_lines(lines: DataFrame, fields: Mapping[str, str], line_col: str =
     obj = F.from_json(F.col(line_col), schema, opts)
     parsed = lines.select(obj.alias("_j"), text.alias("_t"))
     valid = F.col(f"_j.{_CORRUPT}").isNull() & F.col("_t").startswith("{") & F.col("_t").endswith("}")
-    return parsed.where(valid).select(*[digits_fitting(F.col(f"_j.`{f}`"), LongType()).alias(col)
-                                        for f, col in fields.items()])
+    return where_computed(parsed, valid).select(*[digits_fitting(F.col(f"_j.`{f}`"), LongType()).alias(col)
+                                                  for f, col in fields.items()])
