@@ -69,7 +69,9 @@ def parse_ntriples(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin repartitions a scan that yields fewer partitions than the
     cluster has cores, so a CPU-heavy parse uses all of them; large inputs
-    already split into many partitions and are left alone."""
+    already split into many partitions and are left alone, as are streams."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
