@@ -37,6 +37,24 @@ class Field:
         return self.kind != "string"
 
 
+def read_raw_lines(spark, path: str) -> DataFrame:
+    """Raw lines of the files under ``path`` as (file, line_no, line bytes),
+    each line keeping its line break, in the same shape as the stored
+    price-list line table. Bytes go through ISO-8859-1, which maps every byte
+    to one character and back, so any single-byte encoding survives intact.
+    A file is read by one task, the unit in which price lists are shipped."""
+    files = spark.read.format("binaryFile").load(path)
+    text = F.decode(F.col("content"), "ISO-8859-1")
+    pieces = files.select(F.element_at(F.split("path", "/"), -1).alias("file"),
+                          F.posexplode(F.split(text, "\n", -1)).alias("pos", "piece"),
+                          F.size(F.split(text, "\n", -1)).alias("n"))
+    # The piece after a final line break is empty and is not a line.
+    lines = where_computed(pieces, (F.col("pos") < F.col("n") - 1) | (F.col("piece") != ""))
+    with_break = F.when(F.col("pos") < F.col("n") - 1, F.concat("piece", F.lit("\n"))).otherwise(F.col("piece"))
+    return lines.select("file", (F.col("pos") + 1).cast("int").alias("line_no"),
+                        F.encode(with_break, "ISO-8859-1").alias("line"))
+
+
 def decode_lines(lines: DataFrame, bytes_col: str = "line", text_col: str = "text",
                  encoding: str = "windows-1252") -> DataFrame:
     """Adds ``text_col``: the line decoded and stripped of one trailing line
