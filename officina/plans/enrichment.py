@@ -45,3 +45,20 @@ def price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("cip13", F.col("rdf_dec").cast("double").alias("rdf_price"), "list_price",
                        (F.col("list_price") - F.col("rdf_dec").cast("double")).alias("difference"),
                        F.when(same, "equal").otherwise("different").alias("status"))
+
+
+def substance_price_summary(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per active substance: the active packages whose product contains it,
+    how many carry a price, and the smallest, approximate median and largest
+    price (a package priced by its largest final price). Both aggregation
+    levels combine map-side; substances shared by many products are spread
+    over the (substance, package) grouping first."""
+    from officina.plans import training
+
+    active = pricelist.active(spark, data_dir).select(F.col("cis").cast("long").alias("cis"), "cip13", "prix_final")
+    subs = training.compositions(spark, data_dir).where(F.col("nature") == spec.ACTIVE_SUBSTANCE) \
+        .select("cis", "codeSub").distinct()
+    per_pkg = subs.join(active, "cis").groupBy("codeSub", "cip13").agg(F.max("prix_final").alias("price"))
+    return per_pkg.groupBy("codeSub").agg(
+        F.count(F.lit(1)).alias("packages"), F.count("price").alias("priced"), F.min("price").alias("min_price"),
+        F.percentile_approx("price", 0.5, accuracy).alias("median_price"), F.max("price").alias("max_price"))

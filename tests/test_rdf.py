@@ -127,3 +127,29 @@ def test_enrichment_keeps_unmatched_rows_once(spark, small_dir):
         for e in by_key.get(r["cip13"], [(None, None, None, None)]):
             want.append((r["file"], r["line_no"], r["cip13"], r["cip7"], r["libelle"], r["prix_final"], *e))
     assert bf.multiset(bf.rows_of(enrichment.package_enrichment(spark, small_dir))) == bf.multiset(want)
+
+
+def test_substance_price_summary(spark, small_dir):
+    clean, _ = bf.audited(bf.typed_lines(small_dir))
+    act = bf.active(clean)
+    subs = {(c["cis"], c["codeSub"]) for c in bf.load(small_dir, "compositions") if c["nature"] == "SA"}
+    prices = {}
+    for r in act:
+        for cis, code in subs:
+            if cis == r["cis"]:
+                key = (code, r["cip13"])
+                old = prices.get(key)
+                if key not in prices or (r["prix_final"] is not None and (old is None or r["prix_final"] > old)):
+                    prices[key] = r["prix_final"]
+    per_code = {}
+    for (code, _), p in prices.items():
+        per_code.setdefault(code, []).append(p)
+    got = {r.codeSub: r for r in enrichment.substance_price_summary(spark, small_dir).collect()}
+    assert set(got) == set(per_code)
+    for code, ps in per_code.items():
+        priced = sorted(p for p in ps if p is not None)
+        r = got[code]
+        assert (r.packages, r.priced) == (len(ps), len(priced))
+        if priced:
+            assert (r.min_price, r.max_price) == (priced[0], priced[-1])
+            assert r.median_price in priced
