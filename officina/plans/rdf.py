@@ -19,6 +19,42 @@ from officina.sources.files import table, write_parquet
 from officina.sources.ntriples import parse_ntriples
 
 
+# DuckDB statements for the queries that need only subjects and predicates,
+# over a view rdf_lines(line); a statement line must match the whole N-Triples
+# grammar (object term included) to count.
+_STATEMENT_RE = (r'^(<[^<>\s]*>|_:\S+)[ \t]+(<[^<>\s]*>)[ \t]+(<[^<>\s]*>|_:\S+|"(?:[^"\\]|\\.)*"'
+                 r'(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^<[^<>\s]*>)?)[ \t]+\.$')
+STATEMENTS_SQL = f"""
+SELECT regexp_extract(t, '{_STATEMENT_RE}', 1) AS subject,
+       regexp_extract(t, '{_STATEMENT_RE}', 2) AS predicate
+FROM (SELECT trim(line, ' \t') AS t FROM rdf_lines)
+WHERE regexp_matches(t, '{_STATEMENT_RE}')
+"""
+HUB_SUBJECTS_SQL = f"""
+WITH s AS ({STATEMENTS_SQL}),
+per AS (SELECT subject, count(*) AS statements, count(DISTINCT predicate) AS predicates FROM s GROUP BY subject)
+SELECT CAST(row_number() OVER (ORDER BY statements DESC, subject) AS INTEGER) AS rank, subject, statements,
+       predicates, statements / (SELECT count(*) FROM s) AS share
+FROM per ORDER BY rank LIMIT 20
+"""
+SUBJECT_KEY_CONFLICTS_SQL = f"""
+WITH s AS ({STATEMENTS_SQL}),
+k AS (SELECT TRY_CAST(NULLIF(regexp_extract(subject, '[0-9]{{7,13}}'), '') AS BIGINT) AS cip13, subject FROM s)
+SELECT cip13, count(DISTINCT subject) AS subjects, count(*) AS statements, min(subject) AS first_subject,
+       max(subject) AS last_subject
+FROM k WHERE cip13 IS NOT NULL GROUP BY cip13 HAVING count(DISTINCT subject) >= 2
+"""
+KEY_OVERLAP_SQL = f"""
+WITH s AS ({STATEMENTS_SQL}),
+k AS (SELECT TRY_CAST(NULLIF(regexp_extract(subject, '[0-9]{{7,13}}'), '') AS BIGINT) AS key, predicate FROM s),
+l AS (SELECT DISTINCT key FROM k WHERE key IS NOT NULL AND predicate = '<http://vocab.example.org/ucd#ephMRA>'),
+r AS (SELECT DISTINCT key FROM k WHERE key IS NOT NULL AND predicate = '<http://vocab.example.org/skos#notation>')
+SELECT (SELECT count(*) FROM l WHERE key NOT IN (SELECT key FROM r)) AS left_only,
+       (SELECT count(*) FROM r WHERE key NOT IN (SELECT key FROM l)) AS right_only,
+       (SELECT count(*) FROM l WHERE key IN (SELECT key FROM r)) AS shared
+"""
+
+
 def statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_ntriples(table(spark, data_dir, "rdf_lines"))
 

@@ -153,3 +153,19 @@ def test_substance_price_summary(spark, small_dir):
         if priced:
             assert (r.min_price, r.max_price) == (priced[0], priced[-1])
             assert r.median_price in priced
+
+
+def test_subject_queries_match_sql(spark, data_dir):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW rdf_lines AS SELECT * FROM read_parquet('{data_dir}/rdf_lines.parquet')")
+
+    def norm(rows):
+        return [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows]
+
+    hub = norm(bf.rows_of(rdf.hub_subjects(spark, data_dir).orderBy("rank")))
+    assert hub == norm(con.execute(rdf.HUB_SUBJECTS_SQL).fetchall())
+    conflicts = set(bf.rows_of(rdf.subject_key_conflicts(spark, data_dir)))
+    assert conflicts == set(con.execute(rdf.SUBJECT_KEY_CONFLICTS_SQL).fetchall())
+    assert bf.rows_of(rdf.key_overlap(spark, data_dir)) == con.execute(rdf.KEY_OVERLAP_SQL).fetchall()
