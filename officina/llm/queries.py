@@ -3,9 +3,11 @@ parameters they run with in production."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from officina.llm import quality_rules, simhash
+from officina.llm import decontamination, mixing, quality_rules, secrets, simhash
+from officina.llm import text as T
 from officina.sources.files import table
 
 NEAR_COPY_SHINGLE = 4
@@ -23,3 +25,37 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it is in."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"), NEAR_COPY_SHINGLE, NEAR_COPY_BITS)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other names or numbers."""
+    return decontamination.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts by kind and a digest of
+    the findings of the base patterns."""
+    found = table(spark, data_dir, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("found", lambda s: s["kind"] != "literal")
+    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def source_weights(sources: list) -> dict:
+    """Weights 3, 1 and 2 in turn."""
+    return {source: (3.0, 1.0, 2.0)[i % 3] for i, source in enumerate(sources)}
+
+
+def mixed(documents: DataFrame) -> DataFrame:
+    """The documents with the words that a mix of 150 % of the corpus takes."""
+    n_words = T.n_matches(T.text_or_empty("text"), r"[^\x20\x09-\x0D]+")
+    return mixing.mix(documents, F.array("source"), n_words, source_weights)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the sources takes from each document."""
+    return mixed(table(spark, data_dir, "documents").select("doc_id", "source", "text")).select("doc_id", "size", "source_size", "target", "taken")
