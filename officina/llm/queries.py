@@ -6,13 +6,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officina.llm import decontamination, mixing, quality_rules, secrets, simhash
+from officina.llm import decontamination, main_text, mixing, quality_rules, secrets, simhash, suffix_tree, toxicity, url_filter
 from officina.llm import text as T
 from officina.sources.files import table
 
 NEAR_COPY_SHINGLE = 4
 NEAR_COPY_BITS = 4
 
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+# Domains of adult, betting, pill and link-farm sites.
+BLOCKED_DOMAINS = [f"{name}.example.{top}" for name in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm") for top in ("com", "net", "org")]
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, base checks and learned quality verdict."""
@@ -59,3 +63,33 @@ def mixed(documents: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the sources takes from each document."""
     return mixed(table(spark, data_dir, "documents").select("doc_id", "source", "text")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is under a model of the corpus. One document in
+    seven is held out of the model."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    return suffix_tree.score(table(spark, data_dir, "documents"), held_out)
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    pages = table(spark, data_dir, "pages")
+    text = main_text.extract(F.col("html"), main_text.learn_weights(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url may be used, and the rule that says so."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES, BLOCKED_DOMAINS).select("page_id", "host", "path", "rule", "verdict")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and its toxic words. One document in
+    five is held out of the training."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    field = toxicity.fit(documents.where(~held_out), table(spark, data_dir, "labels").where(~held_out))
+    judged = documents.select("doc_id", held_out.alias("held_out"), toxicity.judge(F.col("text"), field).alias("j"))
+    return judged.select("doc_id", "held_out", "j.score", (F.col("j.score") >= 0.5).cast("int").alias("predicted"), "j.spans")
