@@ -10,12 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Wide enough for any plain price text; extra fractional digits round half-up.
-AMOUNT_TYPE = DecimalType(30, 10)
+# 27 digits before the point, and a sum of two still fits; extra fractional digits round half-up.
+AMOUNT_TYPE = DecimalType(37, 10)
 
 # A plain decimal number once commas became dots: optional minus, digits,
 # optional dot followed by digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -20,4 +20,4 @@ def digits_fitting(c: Column | str, data_type: DataType = IntegerType()) -> Colu
     """The value of a field made only of ASCII digits, when it fits
     ``data_type``; NULL for anything else (signs, letters, spaces, overflow)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast(data_type))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast(data_type))

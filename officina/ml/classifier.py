@@ -155,7 +155,7 @@ def tree_nodes(fitted: FittedTree) -> list[tuple]:
             else:
                 threshold = float(split.threshold())
         out.append((node_id, parent, depth, side, not internal, split_feature, left_codes, threshold,
-                    label_of(node.prediction()), rows, float(node.impurity()), gain))
+                    label_of(node.prediction()), rows, float(stats.calculate()) if stats is not None else float(node.impurity()), gain))
         next_id = node_id + 1
         if internal:
             next_id = walk(node.leftChild(), next_id, node_id, depth + 1, "left")

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from officina.workspace import materialize
 from officina.functions.ids import extract_id
 from officina.operators.relational import where_computed
 from officina.workspace import run_dir
@@ -132,9 +133,10 @@ def top_subjects(statements: DataFrame, n: int = 20) -> DataFrame:
     per_pair = statements.groupBy("subject", "predicate").agg(F.count(F.lit(1)).alias("n"))
     per_subject = per_pair.groupBy("subject").agg(F.sum("n").alias("statements"),
                                                   F.count(F.lit(1)).alias("predicates"))
+    per_subject = materialize(per_subject)
     order = [F.col("statements").desc(), F.col("subject").asc()]
     top = per_subject.orderBy(*order).limit(n)
-    total = statements.agg(F.count(F.lit(1))).scalar()
+    total = per_subject.agg(F.sum("statements")).scalar()
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "subject",
                       "statements", "predicates", (F.col("statements") / total).alias("share"))
 

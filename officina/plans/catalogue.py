@@ -98,7 +98,8 @@ AS_OF_COLUMNS = ["cip13", "release", "file", "line_no", "cis", "cip7", "statut_a
 
 def as_of_release(spark: SparkSession, data_dir: str, release: str = "2023-01") -> DataFrame:
     """The catalogue as it stood after ``release``, ignoring later releases."""
-    clean = clean_with_release(pricelist.price_lines(spark, data_dir)).where(F.col("release") <= release)
+    lines = pricelist.price_lines(spark, data_dir).where(F.col("release") <= release)
+    clean = clean_with_release(lines)
     return current_catalogue(clean).select(*AS_OF_COLUMNS)
 
 

@@ -34,7 +34,7 @@ def price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's smallest RDF base price against the current price-list
     base price; 'equal' when they agree to the cent."""
     obj = F.col("object")
-    value = F.when(obj.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), obj.try_cast(DecimalType(30, 10)))
+    value = F.when(obj.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), obj.try_cast(DecimalType(30, 10)))
     rdf_prices = rdf_ops.with_key(rdf.statements(spark, data_dir).where(F.col("predicate") == spec.PRED_PRICE)) \
         .groupBy("cip13").agg(F.min(value).alias("rdf_dec"))
     current = catalogue.current_catalogue(catalogue.clean_with_release(pricelist.price_lines(spark, data_dir)))

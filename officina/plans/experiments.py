@@ -201,19 +201,22 @@ def save_and_batch_score(spark: SparkSession, data_dir: str, question: int = 9)
     _, substances = spec.EXPERIMENTS[question]
     packages = training.training_rows(spark, data_dir).where(F.col(FEATURE).isin(substances)) \
         .select("cip7", FEATURE).distinct()
+    packages = materialize(packages)
     before = classifier.predict(fitted, packages).withColumnRenamed("predicted_class", "_before")
     after = classifier.predict(reloaded, before)
     mismatches = after.where(~F.col("_before").eqNullSafe(F.col("predicted_class")))
-    out = f"{base}/scored"
-    write_parquet(after.select("cip7", FEATURE, "predicted_class"), out)
     if not mismatches.isEmpty():
         raise AssertionError("reloaded model scores differently from the fitted one")
+    out = f"{base}/scored"
+    write_parquet(after.select("cip7", FEATURE, "predicted_class"), out)
     return spark.read.parquet(out)
 
 
 def vector_index(spark: SparkSession, data_dir: str, question: int = 9, max_categories: int = 4) -> DataFrame:
     """Which slots of the substance vector (raw code, then one slot per code)
     take at most ``max_categories`` values and so count as categorical."""
+    from pyspark.ml.functions import vector_to_array
+
     train, _ = _train_test(fitted_split(spark, data_dir, question))
     codes = classifier.index_labels(train, FEATURE, "_code_idx")
     indexed = codes.transform(train)
@@ -225,8 +228,9 @@ def vector_index(spark: SparkSession, data_dir: str, question: int = 9, max_cate
     slots = [f"{FEATURE}={c}" for c in codes.labels]
     slots += [f"{FEATURE}=unseen"] * (model.numFeatures - 1 - len(slots))
     names = ["raw " + FEATURE] + slots
-    distinct = [train.select(FEATURE).distinct().count()] + [2] * len(slots)
-    rows = [(i, names[i], int(distinct[i]), i in maps, len(maps[i]) if i in maps else None)
+    values = vectors.select(F.posexplode(vector_to_array("vec")).alias("slot", "value"))
+    distinct = {r["slot"]: r["n"] for r in values.groupBy("slot").agg(F.count_distinct("value").alias("n")).collect()}
+    rows = [(i, names[i], distinct.get(i, 0), i in maps, len(maps[i]) if i in maps else None)
             for i in range(model.numFeatures)]
     return spark.createDataFrame(rows, "slot int, source string, distinct_values bigint, categorical boolean, "
                                        "categories int")

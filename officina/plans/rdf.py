@@ -106,7 +106,7 @@ def distinct_statements_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated price entries reached through price-history blank nodes."""
     obj = F.col("object")
-    amount = F.when(obj.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), obj.try_cast(DecimalType(18, 2)))
+    amount = F.when(obj.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), obj.try_cast(DecimalType(18, 2)))
     props = {
         "effective_date": (spec.PRED_EFFECTIVE_DATE, parse_date(obj, "yyyy-MM-dd")),
         "amount": (spec.PRED_AMOUNT, amount),

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from officina.functions.ids import digits_fitting
 from officina.operators.relational import where_computed
 
-_CORRUPT = "_corrupt"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_id_lines(lines: DataFrame, fields: Mapping[str, str], line_col: str = "line") -> DataFrame:
@@ -19,11 +20,14 @@ def parse_id_lines(lines: DataFrame, fields: Mapping[str, str], line_col: str =
     no row. ``fields`` maps a JSON field to an output column holding its value
     as a long when it is a JSON integer or a string of ASCII digits, else
     NULL. Extra fields, key order and spacing do not matter."""
-    schema = StructType([StructField(f, StringType()) for f in fields] + [StructField(_CORRUPT, StringType())])
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    text = F.trim(F.col(line_col))
-    obj = F.from_json(F.col(line_col), schema, opts)
-    parsed = lines.select(obj.alias("_j"), text.alias("_t"))
-    valid = F.col(f"_j.{_CORRUPT}").isNull() & F.col("_t").startswith("{") & F.col("_t").endswith("}")
-    return where_computed(parsed, valid).select(*[digits_fitting(F.col(f"_j.`{f}`"), LongType()).alias(col)
-                                                  for f, col in fields.items()])
+    schema = ArrayType(StructType([StructField(f, StringType()) for f in fields]))
+    # Within brackets, anything after the object is an error or a second element.
+    parsed = lines.select(F.from_json(F.concat(F.lit("["), line_col, F.lit("]")), schema, _STRICT).alias("_j"), F.col(line_col).alias("_t"))
+    valid = F.col("_t").rlike(r"^[ \t\r\n]*\{") & (F.size("_j") == 1) & F.col("_j")[0].isNotNull()
+
+    def value(field: str) -> Column:
+        text = F.col("_j")[0][field]
+        negative = text.rlike(r"^-[0-9]+\z") & F.col("_t").rlike(rf'"{re.escape(field)}"\s*:\s*-')
+        return F.when(negative, text.try_cast(LongType())).otherwise(digits_fitting(text, LongType()))
+
+    return where_computed(parsed, valid).select(*[value(f).alias(col) for f, col in fields.items()])

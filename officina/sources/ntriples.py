@@ -26,14 +26,24 @@ _JSON_OPTIONS = {"allowBackslashEscapingAnyCharacter": "true", "allowUnquotedCon
 
 
 def unescape_literal(c: Column) -> Column:
-    """Undoes N-Triples string escapes. ``\\UXXXXXXXX`` is supported for the
-    basic multilingual plane."""
-    bmp = F.regexp_replace(c, r"\\U0000([0-9A-Fa-f]{4})", r"\\u$1")
-    as_json = F.concat(F.lit('["'), bmp, F.lit('"]'))
+    """Undoes N-Triples string escapes."""
+    # Escaped backslashes first: what follows them is no escape.
+    plain = F.regexp_replace(c, r"\\\\", r"\\u005c")
+    plain = F.regexp_replace(plain, r"\\U0000([0-9A-Fa-f]{4})", r"\\u$1")
+    # JSON writes the remaining long escapes as a pair of surrogates.
+    codes = F.array_distinct(F.regexp_extract_all(plain, F.lit(r"\\U([0-9A-Fa-f]{8})"), F.lit(1)))
+    pairs = F.aggregate(codes, plain, lambda text, code: F.replace(text, F.concat(F.lit("\\U"), code), _surrogates(code)))
+    as_json = F.concat(F.lit('["'), F.when(plain.contains("\\U"), pairs).otherwise(plain), F.lit('"]'))
     decoded = F.from_json(as_json, "array<string>", _JSON_OPTIONS)[0]
     return F.when(c.contains("\\"), decoded).otherwise(c)
 
 
+def _surrogates(code: Column) -> Column:
+    above = F.conv(code, 16, 10).cast("long") - 0x10000
+    high, low = F.shiftright(above, 10) + 0xD800, above.bitwiseAND(0x3FF) + 0xDC00
+    return F.concat(F.lit("\\u"), F.hex(high), F.lit("\\u"), F.hex(low))
+
+
 def parse_ntriples(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per statement line: subject and predicate as written, the
     object's unescaped lexical value (IRIs and blank nodes as written),
@@ -45,7 +55,7 @@ def parse_ntriples(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     parts of a valid literal are then cut out by position (its closing quote
     is the last quote of the term, as tags and datatype IRIs hold none)."""
     trimmed = F.expr(f"trim(BOTH ' \t' FROM `{line_col}`)")
-    parts = spread(lines).select(*keep, F.split(trimmed, r"[ \t]+", 3).alias("_p"))
+    parts = lines.select(*keep, F.split(trimmed, r"[ \t]+", 3).alias("_p"))
     parts = parts.select(*keep, F.get("_p", 0).alias("subject"), F.get("_p", 1).alias("predicate"),
                          F.regexp_extract(F.get("_p", 2), _OBJECT_AND_DOT, 1).alias("_term"))
     term = F.col("_term")
@@ -66,16 +76,6 @@ def parse_ntriples(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     return parts.select(*keep, F.inline(F.when(valid, F.array(statement))))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions a scan that yields fewer partitions than the
-    cluster has cores, so a CPU-heavy parse uses all of them; large inputs
-    already split into many partitions and are left alone, as are streams."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
     """Statements of N-Triples files; lines are read as text and split across
     tasks like any line-oriented file."""

@@ -304,7 +304,7 @@ def class_rows(data_dir: str) -> list[tuple]:
             if isinstance(v, bool):
                 return None
             if isinstance(v, int):
-                return v if 0 <= v <= LONG_MAX else None
+                return v if -LONG_MAX - 1 <= v <= LONG_MAX else None
             if isinstance(v, str) and re.fullmatch(r"[0-9]+", v) and int(v) <= LONG_MAX:
                 return int(v)
             return None

@@ -17,6 +17,7 @@ def test_parse_edge_cases(spark):
         '<http://e/s> <http://e/p> "a b"@fr .',
         '<http://e/s>\t<http://e/p>\t"123"^^<http://e/int> .  ',
         '<http://e/s> <http://e/p> "q\\"uote \\\\ caf\\u00E9" .',
+        r'<http://e/s> <http://e/p> "p\\U00001234 \U0001F600 \U000000E9" .',
         '_:b1 <http://e/p> _:b2 .',
         '# a comment',
         '',
@@ -30,6 +31,7 @@ def test_parse_edge_cases(spark):
         ("<http://e/s>", "<http://e/p>", "a b", "fr", None, "literal"),
         ("<http://e/s>", "<http://e/p>", "123", None, "<http://e/int>", "literal"),
         ("<http://e/s>", "<http://e/p>", 'q"uote \\ café', None, None, "literal"),
+        ("<http://e/s>", "<http://e/p>", "p\\U00001234 \U0001F600 é", None, None, "literal"),
         ("_:b1", "<http://e/p>", "_:b2", None, None, "blank"),
     ]
 
