@@ -80,7 +80,7 @@ def learn_weights(pages: DataFrame) -> dict[tuple[str, bool], float]:
 
     rows = pages.select("html").mapInArrow(run, "kind string, word boolean, inside boolean, n long").groupBy("kind", "word").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("within"), F.sum("n").alias("all")).collect()
-    share = {(r["kind"], r["word"]): (r["within"] + 0.5) / (r["all"] + 1) for r in rows}
+    share = {(r["kind"], r["word"]): (r["within"] + 0.5) / (r["all"] + 0.5) for r in rows}
     return {k: max(LEAST_WORD, s) if k[1] else -max(LEAST_TAG, 10 * (1 - s)) for k, s in share.items() if k[0] != "side"}
 
 

@@ -22,12 +22,12 @@ SYMBOLS = "[#*$%&|<>]"
 
 # Shares and means the rules may test, from the measured statistics.
 FEATURES = {
-    "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "upper_share": F.col("n_upper") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "shout_share": F.col("n_marks") / F.greatest(F.col("n_words"), F.lit(1)),
-    "duplicate_lines": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-    "word_length": F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)),
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "upper_share": "n_upper / greatest(word_chars, 1)",
+    "shout_share": "n_marks / greatest(n_words, 1)",
+    "duplicate_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "word_length": "word_chars / greatest(n_words, 1)",
 }
 
 
@@ -38,7 +38,7 @@ class Condition:
     threshold: float
 
     def column(self) -> Column:
-        value = FEATURES[self.feature]
+        value = F.expr(FEATURES[self.feature])
         return value > self.threshold if self.above else value <= self.threshold
 
     def __str__(self) -> str:
@@ -106,10 +106,10 @@ def labelled_cells(measured: DataFrame, quantiles: int = 8) -> tuple[dict[str, l
     the good documents, so they keep a distance from either."""
     names = list(FEATURES)
     points = [i / quantiles for i in range(quantiles)] + [0.98, 1.0]
-    rows = measured.groupBy("quality").agg(*[F.percentile_approx(FEATURES[f], points, 10_000).alias(f) for f in names]).collect()
+    rows = measured.groupBy("quality").agg(*[F.percentile_approx(F.expr(FEATURES[f]), points, 10_000).alias(f) for f in names]).collect()
     seen = {f: sorted({float(x) for r in rows for x in (r[f] or []) if x is not None}) for f in names}
     cuts = {f: [(a + b) / 2 for a, b in zip(seen[f], seen[f][1:])] for f in names}
-    bins = [sum((F.when(FEATURES[f] > c, 1).otherwise(0) for c in cuts[f]), F.lit(0)).alias(f) for f in names]
+    bins = [sum((F.when(F.expr(FEATURES[f]) > c, 1).otherwise(0) for c in cuts[f]), F.lit(0)).alias(f) for f in names]
     part = F.pmod(F.xxhash64("doc_id", F.lit("prune")), F.lit(3)) == 0
     bad = F.col("quality") == 0
     counted = measured.select(*bins, part.alias("_p"), bad.alias("_bad")).groupBy(*names).agg(
