@@ -1,4 +1,4 @@
-"""The current catalogue across monthly releases: merging files one at a time
+"""The current catalogue across monthly releases: merging files
 into a target table, point-in-time views and versioned price history.
 
 Ordering rule everywhere: a row replaces another of the same package only if
@@ -10,17 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from officina.operators.versions import changes, latest_per_key, version_ranges
 from officina.plans import pricelist
-from officina.workspace import path_exists, run_dir
 from officina.sources.files import write_parquet
+from officina.workspace import path_exists, run_dir, run_path
 
 ORDER = ["release", "file", "line_no"]
 CATALOGUE_COLUMNS = ["cip13", "release", "file", "line_no", "cis", "cip7", "libelle", "statut_admin", "amm", "date",
                      "prix_de_base", "prix_final", "taxe", "taux_de_remboursement", "collectivites", "info"]
-MANIFEST_SCHEMA = StructType([StructField("version", IntegerType()), StructField("file", StringType())])
 
 
 def clean_with_release(lines: DataFrame) -> DataFrame:
@@ -34,43 +32,27 @@ def current_catalogue(clean: DataFrame) -> DataFrame:
     return latest_per_key(clean.select(*CATALOGUE_COLUMNS), ["cip13"], ORDER)
 
 
-def _manifest(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{target}/_merged")
-
-
-def _merged_files(spark: SparkSession, target: str) -> tuple[int, set[str]]:
-    """Last committed version and the files it includes (a small listing)."""
-    if not path_exists(spark, f"{target}/_merged"):
-        return 0, set()
-    rows = _manifest(spark, target).collect()
-    if not rows:
-        return 0, set()
-    return max(r.version for r in rows), {r.file for r in rows}
-
-
-def merge_files(spark: SparkSession, clean: DataFrame, files: list[str], target: str) -> str:
-    """Merges the clean rows of each file, in the given order, into the
-    target table at ``target``: version n+1 is the upsert of version n with
-    the file's rows by cip13. After a version is written, the file is
-    appended to the ``_merged`` manifest, so a restart skips it; a crash
-    between the two only re-merges that file, which is idempotent. Returns
-    the path of the last version."""
-    version, done = _merged_files(spark, target)
-    for file in files:
-        if file in done:
-            continue
-        incoming = clean.where(F.col("file") == file).select(*CATALOGUE_COLUMNS)
-        if version == 0:
-            merged = current_catalogue(incoming)
-        else:
-            previous = spark.read.parquet(f"{target}/v{version:06d}")
-            merged = current_catalogue(previous.unionByName(incoming))
-        write_parquet(merged, f"{target}/v{version + 1:06d}", mode="overwrite")
-        version += 1
-        entry = spark.createDataFrame([(version, file)], MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{target}/_merged")
-        done.add(file)
-    return f"{target}/v{version:06d}"
+def merge_files(spark: SparkSession, clean: DataFrame, target: str) -> str:
+    """Merges clean rows into the catalogue at ``target`` and returns the path
+    of its current version.
+
+    Each file's newest row per package is written once, as the file's own part
+    of the table; the parts are then reduced to one row per package. Files
+    listed in ``_merged`` are skipped, so a restart goes on where a run ended.
+    A file whose part was written but not listed is merged again and replaces
+    only that part."""
+    parts, merged = f"{target}/parts", f"{target}/_merged"
+    rows = clean.select(*CATALOGUE_COLUMNS)
+    done = spark.read.schema("file string").parquet(merged) if path_exists(spark, merged) else None
+    new = rows if done is None else rows.join(done, "file", "left_anti").select(*CATALOGUE_COLUMNS)
+    latest_per_key(new, ["file", "cip13"], ["release", "line_no"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("file").parquet(parts)
+    written = spark.read.schema(rows.schema).parquet(parts)
+    files = written.select("file").distinct()
+    write_parquet(files if done is None else files.join(done, "file", "left_anti"), merged, mode="append")
+    current = run_path(target, "current")
+    write_parquet(current_catalogue(written), current)
+    return current
 
 
 def files_by_arrival(lines: DataFrame) -> list[str]:
@@ -80,16 +62,10 @@ def files_by_arrival(lines: DataFrame) -> list[str]:
 
 
 def release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleans the price list, stages the clean rows once, then merges the
-    files in arrival order into a fresh target table and returns its final
-    version."""
-    lines = pricelist.price_lines(spark, data_dir)
-    base = run_dir(spark, "catalogue-upsert")
-    staged = f"{base}/clean"
-    clean_with_release(lines).write.partitionBy("file").parquet(staged)
-    clean = spark.read.parquet(staged)
-    final = merge_files(spark, clean, files_by_arrival(lines), f"{base}/catalogue")
-    return spark.read.parquet(final).select(*CATALOGUE_COLUMNS)
+    """Cleans the price list, merges its files into a fresh target table and
+    returns the current catalogue."""
+    clean = clean_with_release(pricelist.price_lines(spark, data_dir))
+    return spark.read.parquet(merge_files(spark, clean, run_dir(spark, "catalogue-upsert"))).select(*CATALOGUE_COLUMNS)
 
 
 AS_OF_COLUMNS = ["cip13", "release", "file", "line_no", "cis", "cip7", "statut_admin", "amm", "prix_final",

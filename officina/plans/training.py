@@ -122,8 +122,8 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the whole job -------------------------------------------------------------
 
 def build_training_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Whole join job: cleans the price list (clean rows staged by file, reject
-    log as JSON Lines), merges the files into the current catalogue, reads
+    """Whole join job: cleans the price list (reject log as JSON
+    Lines), merges the files into the current catalogue, reads
     the class lines, joins and writes the training table as Parquet, failing
     if it exists. Returns the training table's path."""
     lines = pricelist.price_lines(spark, data_dir)
@@ -134,10 +134,7 @@ def build_training_table(spark: SparkSession, data_dir: str, out_dir: str) -> st
     write_json_lines(where_computed(tagged, F.col(FAILED_STEP).isNotNull()).select(
         "file", "line_no", F.col(FAILED_RULE).alias("rule"), F.col("text").alias("record")), f"{out_dir}/rejects")
     clean = amounts_as_double(where_computed(tagged, F.col(FAILED_STEP).isNull()), pricelist.AMOUNT_COLUMNS)
-    clean.select(*catalogue.CATALOGUE_COLUMNS).write.partitionBy("file").parquet(f"{out_dir}/clean")
-    staged = spark.read.parquet(f"{out_dir}/clean")
-    current_path = catalogue.merge_files(spark, staged, catalogue.files_by_arrival(lines), f"{out_dir}/catalogue")
-    current = spark.read.parquet(current_path)
+    current = spark.read.parquet(catalogue.merge_files(spark, clean, f"{out_dir}/catalogue"))
     rows = join_training(route_filtered(compositions(spark, data_dir)), table(spark, data_dir, "products"),
                          active_current(current), complete_classes(class_rows(spark, data_dir)))
     path = f"{out_dir}/training"

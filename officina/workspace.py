@@ -29,7 +29,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing in it exists yet."""
-    return f"{shared_dir(spark)}/officina/{job}-{uuid.uuid4().hex[:12]}"
+    return run_path(f"{shared_dir(spark)}/officina", job)
+
+
+def run_path(folder: str, name: str) -> str:
+    """A path in ``folder`` that no other run uses."""
+    return f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
