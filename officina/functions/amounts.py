@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 # 27 digits before the point, and a sum of two still fits; extra fractional digits round half-up.
 AMOUNT_TYPE = DecimalType(37, 10)
@@ -29,6 +29,13 @@ def parse_decimal_comma(c: Column | str) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(AMOUNT_TYPE))
 
 
+def parse_plain_decimal(c: Column | str, data_type: DataType) -> Column:
+    """A field that is a plain decimal number with a point, as ``data_type``;
+    NULL for decimal commas, exponents, spaces and anything else."""
+    c = _col(c)
+    return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast(data_type))
+
+
 def parse_amount(c: Column | str, missing: float | None = 0, invalid: float | None = None) -> Column:
     """Like :func:`parse_decimal_comma`, but a missing (NULL) field becomes
     ``missing`` and an unparseable one ``invalid``."""

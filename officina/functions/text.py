@@ -5,26 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Windows-1252 differs from ISO-8859-1 only in bytes 0x80-0x9F. Decoding as
-# ISO-8859-1 yields U+0080..U+009F for those bytes; this table maps each to
-# the Windows-1252 character. The five bytes Windows-1252 leaves undefined
-# (0x81, 0x8D, 0x8F, 0x90, 0x9D) keep their ISO-8859-1 control character.
-_LATIN1_HIGH = ""
-_CP1252_HIGH = ""
-for _byte in range(0x80, 0xA0):
-    try:
-        _char = bytes([_byte]).decode("cp1252")
-    except UnicodeDecodeError:
-        continue
-    _LATIN1_HIGH += chr(_byte)
-    _CP1252_HIGH += _char
+
+def decode_single_byte(c: Column | str, encoding: str) -> Column:
+    """Binary in a single-byte ``encoding`` close to ISO-8859-1 to a Unicode
+    string. Every byte is decoded as ISO-8859-1 first; the characters that
+    differ are then translated. Bytes that the encoding leaves undefined keep
+    their ISO-8859-1 control character."""
+    c = F.col(c) if isinstance(c, str) else c
+    latin = [chr(b) for b in range(0x80, 0x100)]
+    pairs = [(a, a.encode("latin-1").decode(encoding, "ignore")) for a in latin]
+    differ = [(a, b) for a, b in pairs if b and a != b]
+    return F.translate(F.decode(c.cast("binary"), "ISO-8859-1"), "".join(a for a, _ in differ), "".join(b for _, b in differ))
 
 
 def decode_windows_1252(c: Column | str) -> Column:
-    """Binary (or byte-preserving string) in Windows-1252 to a Unicode string:
-    byte E9 gives 'é' and byte 80 gives '€'."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.translate(F.decode(c.cast("binary"), "ISO-8859-1"), _LATIN1_HIGH, _CP1252_HIGH)
+    """Windows-1252: byte E9 gives 'é' and byte 80 gives '€'."""
+    return decode_single_byte(c, "cp1252")
+
+
+def decode_iso_8859_15(c: Column | str) -> Column:
+    """ISO-8859-15: byte A4 gives '€' and byte BD gives 'œ'."""
+    return decode_single_byte(c, "iso8859-15")
 
 
 def strip_line_break(c: Column | str) -> Column:

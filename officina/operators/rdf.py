@@ -159,12 +159,14 @@ def distinct_statements(statements: DataFrame, count_col: str = "occurrences") -
 def linked_properties(statements: DataFrame, link_iri: str, properties: Mapping[str, tuple[str, Column]],
                       key: str = KEY, entry: str = "entry") -> DataFrame:
     """Follows ``link_iri`` from keyed subjects to blank nodes and gathers
-    each node's properties: ``properties`` maps an output column to (predicate,
+    each node's properties, from statements staged once: ``properties`` maps an output column to (predicate,
     expression over ``object`` giving the typed value). Several values keep
     the smallest; a missing or unparseable one gives NULL."""
+    iris = [iri for iri, _ in properties.values()]
+    statements = materialize(statements.where(F.col("predicate").isin(link_iri, *iris)).select(
+        "subject", "predicate", "object", "object_kind"))
     links = with_key(statements.where((F.col("predicate") == link_iri) & (F.col("object_kind") == "blank")), key)
     links = links.select(key, F.col("object").alias(entry)).distinct()
-    iris = [iri for iri, _ in properties.values()]
     props = statements.where(F.col("predicate").isin(iris) & F.col("subject").startswith("_:"))
     aggs = [F.min(F.when(F.col("predicate") == iri, expr)).alias(name) for name, (iri, expr) in properties.items()]
     values = props.groupBy(F.col("subject").alias(entry)).agg(*aggs)
@@ -175,7 +177,9 @@ def two_hop(statements: DataFrame, first_iri: str, second_iri: str, key: str = K
     """Distinct (key, target) pairs reached from keyed subjects through
     ``first_iri`` to an intermediate IRI, then through ``second_iri``. Both
     hops are deduplicated before the join, so repeated links from a hub
-    subject cost one row each."""
+    subject cost one row each. The statements of both are staged once."""
+    statements = materialize(statements.where(F.col("predicate").isin(first_iri, second_iri)).select(
+        "subject", "predicate", "object"))
     hop1 = with_key(statements.where(F.col("predicate") == first_iri), key) \
         .select(key, F.col("object").alias("_via")).distinct()
     hop2 = statements.where(F.col("predicate") == second_iri) \

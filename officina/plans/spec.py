@@ -6,6 +6,8 @@ arguments and work on any catalogue of the same shape.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from officina.sources.delimited import Field
 
 # Tab-separated monthly price list, in file order (header names as written).
@@ -27,6 +29,12 @@ PRICE_LIST_LAYOUT = [
 PRICE_LIST_SEPARATOR = "\t"
 PRICE_LIST_ENCODING = "windows-1252"
 
+# The complete monthly lists have the same fields, with wider keys and typed
+# amounts, in another character set.
+_FULL_LIST_KINDS = {"cis": "long", "cip7": "long", "prix_de_base": "float", "prix_final": "float", "taxe": "float"}
+FULL_LIST_LAYOUT = [replace(f, kind=_FULL_LIST_KINDS.get(f.column, f.kind)) for f in PRICE_LIST_LAYOUT]
+FULL_LIST_ENCODING = "iso-8859-15"
+
 # Keys every clean price-list row must carry, in rule order.
 PRICE_KEY_RULES = [("CIS", "cis"), ("CIP7", "cip7"), ("CIP13", "cip13")]
 # Amount rules, in order: (rule name, column).
@@ -56,6 +64,10 @@ PRED_PRICE_HISTORY = f"<{VOCAB}ucd#historiquePrix>"
 PRED_EFFECTIVE_DATE = f"<{VOCAB}ucd#dateEffet>"
 PRED_AMOUNT = f"<{VOCAB}ucd#montant>"
 PRED_RATE = f"<{VOCAB}ucd#taux>"
+PRED_END_DATE = f"<{VOCAB}ucd#dateFin>"
+PRED_RANK = f"<{VOCAB}ucd#rang>"
+PRED_PACKAGING = f"<{VOCAB}ucd#conditionnement>"
+PRED_QUANTITY = f"<{VOCAB}ucd#quantite>"
 
 # Output column -> predicate of the wide package table.
 ENTITY_PREDICATES = {

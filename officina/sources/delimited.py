@@ -12,20 +12,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType
 
+from officina.functions.amounts import AMOUNT_TYPE, parse_plain_decimal
 from officina.functions.dates import parse_date
 from officina.functions.ids import digits_fitting
-from officina.functions.text import decode_windows_1252, strip_line_break
+from officina.functions.text import decode_iso_8859_15, decode_windows_1252, strip_line_break
 from officina.operators.relational import where_computed
 
 FIELDS = "_fields"
+NUMBER_TYPES = {"float": FloatType(), "double": DoubleType(), "decimal": AMOUNT_TYPE}
 
 
 @dataclass(frozen=True)
 class Field:
     """One field of a delimited layout: its header name, output column and
-    kind (``string``, ``int``, ``long`` or ``date``)."""
+    kind (``string``, ``int``, ``long``, ``float``, ``double``, ``decimal`` or
+    ``date``)."""
 
     source: str
     column: str
@@ -58,14 +61,15 @@ def read_raw_lines(spark, path: str) -> DataFrame:
 def decode_lines(lines: DataFrame, bytes_col: str = "line", text_col: str = "text",
                  encoding: str = "windows-1252") -> DataFrame:
     """Adds ``text_col``: the line decoded and stripped of one trailing line
-    break. Only Windows-1252 (and its subset ISO-8859-1) and UTF-8 are
-    understood."""
+    break. Windows-1252, ISO-8859-1, ISO-8859-15 and UTF-8 are understood."""
     raw = F.col(bytes_col)
     enc = encoding.lower().replace("_", "-")
     if enc in ("windows-1252", "cp1252"):
         decoded = decode_windows_1252(raw)
     elif enc in ("iso-8859-1", "latin-1", "latin1"):
         decoded = F.decode(raw.cast("binary"), "ISO-8859-1")
+    elif enc in ("iso-8859-15", "latin-9", "latin9"):
+        decoded = decode_iso_8859_15(raw)
     elif enc in ("utf-8", "utf8"):
         decoded = F.decode(raw.cast("binary"), "UTF-8")
     else:
@@ -96,6 +100,8 @@ def typed_value(field: Field, raw: Column) -> Column:
         return digits_fitting(raw, IntegerType())
     if field.kind == "long":
         return digits_fitting(raw, LongType())
+    if field.kind in NUMBER_TYPES:
+        return parse_plain_decimal(raw, NUMBER_TYPES[field.kind])
     if field.kind == "date":
         return parse_date(raw, field.date_format)
     if field.kind == "string":
