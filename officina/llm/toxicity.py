@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,15 +88,53 @@ class ToxicField:
             c, d = c / (c + d), d / (c + d)
         return out[::-1]
 
-    def evidence(self, hits: list[Hit]) -> tuple[float, float, float]:
-        chances = self.marginals(hits)
-        return 1.0, math.log1p(sum(chances)), max(chances, default=0.0)
-
-    def score(self, hits: list[Hit]) -> float:
-        x = sum(a * b for a, b in zip(self.scale, self.evidence(hits)))
+    def score(self, chances: list[float]) -> float:
+        evidence = 1.0, math.log1p(sum(chances)), max(chances, default=0.0)
+        x = sum(a * b for a, b in zip(self.scale, evidence))
         return 1 / (1 + math.exp(-min(30.0, max(-30.0, x))))
 
 
+class Examples:
+    """The hits of all training documents, laid out so that forward-backward
+    takes one step in every document at once: first hits, then second hits,
+    and so on, longest documents first."""
+
+    def __init__(self, counts: np.ndarray, positions: np.ndarray, forms: np.ndarray) -> None:
+        self.documents = len(counts)
+        document = np.repeat(np.arange(len(counts)), counts)
+        nth = np.arange(len(positions)) - np.repeat(np.cumsum(counts) - counts, counts)
+        gaps = positions - np.where(nth > 0, np.roll(positions, 1), -1) - 1
+        place = np.argsort(np.argsort(-counts, kind="stable"))
+        # A document keeps its place in every step, so the first n states are those with an nth hit.
+        order = np.lexsort((place[document], nth))
+        self.document, self.forms, self.gaps = document[order], forms[order], np.minimum(gaps, FAR)[order]
+        widths = np.bincount(nth)
+        self.steps = [(int(w), slice(int(e - w), int(e))) for w, e in zip(widths, np.cumsum(widths))]
+
+    def marginals(self, field: ToxicField) -> np.ndarray:
+        """The same chances as ``ToxicField.marginals``, for all documents."""
+        moves = np.array(field.gaps)
+        potentials = np.ones((len(self.forms), 2))
+        potentials[:, 1] = np.exp(np.clip(field.weights[self.forms], -30, 30))
+        forward, state = np.empty_like(potentials), np.tile([1.0, 0.0], (self.documents, 1))
+        for n, step in self.steps:
+            reached = np.einsum("ni,nij->nj", state[:n], moves[self.gaps[step]]) * potentials[step]
+            state[:n] = forward[step] = reached / reached.sum(1, keepdims=True)
+        chances, state = np.empty(len(self.forms)), np.ones((self.documents, 2))
+        for n, step in reversed(self.steps):
+            both = forward[step] * state[:n]
+            chances[step] = both[:, 1] / both.sum(1)
+            reached = np.einsum("nij,nj->ni", moves[self.gaps[step]], potentials[step] * state[:n])
+            state[:n] = reached / reached.sum(1, keepdims=True)
+        return chances
+
+    def evidence(self, chances: np.ndarray) -> np.ndarray:
+        top = np.zeros(self.documents)
+        np.maximum.at(top, self.document, chances)
+        total = np.bincount(self.document, chances, self.documents)
+        return np.column_stack([np.ones(self.documents), np.log1p(total), top])
+
+
 def _form_counts(sample: DataFrame) -> DataFrame:
     """In how many toxic and clean documents each form occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,17 +167,19 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Toxi
     def found(texts: pa.Array) -> pa.Array:
         return pa.array([[x for hit in field.hits(t or "") for x in hit] for t in texts.to_pylist()], pa.list_(pa.int32()))
 
-    examples = [(list(zip(r["hits"][::2], r["hits"][1::2])), r["toxic"]) for r in sample.select(F.arrow_udf(found, "array<int>")("text").alias("hits"), "toxic").collect()]
+    learned = sample.select(F.arrow_udf(found, "array<int>")("text").alias("hits"), "toxic").toArrow()
+    hits = np.concatenate([c.flatten().to_numpy() for c in learned["hits"].chunks]).astype(np.int64).reshape(-1, 2)
+    counts = pc.list_value_length(learned["hits"]).to_numpy().astype(np.int64) // 2
+    marked = learned["toxic"].to_numpy() == 1
+    examples = Examples(counts, hits[:, 0], hits[:, 1])
+    expected = marked[examples.document] & (ratios[examples.forms] >= LEAST_LOG_RATIO)
     # Gradient ascent: labels less marginals, with steps that shrink by form.
     squares = np.full(len(rows), 1e-6)
     for _ in range(10):
-        slope = -0.1 * field.weights
-        for hits, label in examples:
-            for (_, form), chance in zip(hits, field.marginals(hits)):
-                slope[form] += (label == 1 and ratios[form] >= LEAST_LOG_RATIO) - chance
+        slope = np.bincount(examples.forms, expected - examples.marginals(field), len(rows)) - 0.1 * field.weights
         squares += slope ** 2
         field.weights = field.weights + slope / np.sqrt(squares)
-    x, y = np.array([field.evidence(h) for h, _ in examples]), np.array([float(t == 1) for _, t in examples])
+    x, y = examples.evidence(examples.marginals(field)), marked.astype(float)
     scale = np.zeros(3)
     for _ in range(25):  # logistic regression by Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ scale, -30, 30)))
@@ -154,9 +195,10 @@ def judge(text: Column, field: ToxicField) -> Column:
         out = []
         for t in texts.to_pylist():
             hits = field.hits(t or "")
-            toxic = {i for (i, _), chance in zip(hits, field.marginals(hits)) if chance >= 0.5}
+            chances = field.marginals(hits)
+            toxic = {i for (i, _), chance in zip(hits, chances) if chance >= 0.5}
             spans = [{"start": m.start(), "end": m.end()} for i, m in enumerate(WORD.finditer(t)) if i in toxic] if toxic else []
-            out.append({"score": field.score(hits), "spans": spans})
+            out.append({"score": field.score(chances), "spans": spans})
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         return pa.array(out, pa.struct([("score", pa.float64()), ("spans", pa.list_(span))]))
 

@@ -195,3 +195,11 @@ def test_marginals_equal_all_labellings():
         total += weight
         toxic.update({i: weight for i, y in enumerate(labels) if y})
     assert np.allclose(field.marginals(hits), [toxic[i] / total for i, _ in hits])
+    # All documents at once give the same, also beside documents without a hit or with far ones.
+    documents = [[], hits, [(0, 1)], [], [(5, 0), (500, 1), (501, 1), (502, 0)]]
+    flat = np.array([h for d in documents for h in d])
+    together = toxicity.Examples(np.array([len(d) for d in documents]), flat[:, 0], flat[:, 1])
+    chances = together.marginals(field)
+    for k, document in enumerate(documents):
+        assert np.allclose(chances[together.document == k], field.marginals(document))
+    assert np.allclose(together.evidence(chances)[:, 2], [max(field.marginals(d), default=0) for d in documents])
