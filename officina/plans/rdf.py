@@ -17,6 +17,7 @@ from officina.plans import spec
 from officina.workspace import run_dir
 from officina.sources.files import table, write_parquet
 from officina.sources.ntriples import parse_ntriples
+from officina.sources.rdfxml import parse_documents
 
 
 # DuckDB statements for the queries that need only subjects and predicates,
@@ -59,6 +60,11 @@ def statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_ntriples(table(spark, data_dir, "rdf_lines"))
 
 
+def rdfxml_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements of the RDF/XML documents, in the shape of ``statements``."""
+    return parse_documents(table(spark, data_dir, "rdfxml_documents"))
+
+
 def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements(spark, data_dir)
 

@@ -3,20 +3,26 @@
 Covers node elements (``rdf:Description`` by default) identified by
 ``rdf:about`` or ``rdf:nodeID``, whose property elements carry a literal
 (with optional ``xml:lang`` or ``rdf:datatype``), an ``rdf:resource`` or an
-``rdf:nodeID``. Spark's XML source splits the files into node elements, so
-files are read in parallel; each element's properties become rows with one
-``explode``. Qualified names are expanded with the ``namespaces`` map.
+``rdf:nodeID``.
+
+``parse_documents`` takes whole documents, whatever prefixes each declares.
+``read_rdfxml`` is for files too large for that: Spark's XML source splits
+them into node elements, and a fixed ``namespaces`` map expands the names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from xml.parsers import expat
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+XML_LANG = "http://www.w3.org/XML/1998/namespacelang"
+STATEMENT = ("subject", "predicate", "object", "lang", "datatype", "object_kind")
 _PROPERTY = "struct<value:string,resource:string,node:string,lang:string,datatype:string>"
 _ATTRS = {"value": "_VALUE", "resource": "_rdf:resource", "node": "_rdf:nodeID", "lang": "_xml:lang",
           "datatype": "_rdf:datatype"}
@@ -81,3 +87,67 @@ def read_rdfxml(spark: SparkSession, path: str, namespaces: Mapping[str, str],
         F.when(literal, p["lang"]).alias("lang"),
         F.when(literal & p["datatype"].isNotNull(), F.concat(F.lit("<"), p["datatype"], F.lit(">"))).alias("datatype"),
         kind.alias("object_kind"))
+
+
+def _reference(attributes: Mapping[str, str], iri_name: str) -> str | None:
+    """The IRI or blank node that an element's attributes name."""
+    if RDF + iri_name in attributes:
+        return f"<{attributes[RDF + iri_name]}>"
+    node = attributes.get(RDF + "nodeID")
+    return f"_:{node}" if node else None
+
+
+def statements_in(document: str | None) -> list[tuple]:
+    """The statements of one document, in order. Those completed before a
+    fault in its XML (such as a missing end) are kept, the rest can't be read."""
+    found: list[tuple] = []
+    langs: list[str | None] = [None]  # one for each open element: 2 at the root, 3 in a node, 4 in a property
+    subject: str | None = None
+    attributes: Mapping[str, str] | None = None
+    text: list[str] = []
+
+    def start(_: str, given: dict[str, str]) -> None:
+        nonlocal subject, attributes
+        langs.append(given.get(XML_LANG, langs[-1]))
+        if len(langs) == 3:
+            subject = _reference(given, "about")
+        elif len(langs) == 4:
+            attributes = given
+            text.clear()
+        elif len(langs) > 4:  # nested nodes are no flat RDF/XML
+            attributes = None
+
+    def end(name: str) -> None:
+        lang = langs.pop() or None
+        if len(langs) == 3 and subject and attributes is not None:
+            target, datatype = _reference(attributes, "resource"), attributes.get(RDF + "datatype")
+            if target:
+                found.append((subject, f"<{name}>", target, None, None, "blank" if target.startswith("_:") else "iri"))
+            elif datatype:
+                found.append((subject, f"<{name}>", "".join(text), None, f"<{datatype}>", "literal"))
+            else:
+                found.append((subject, f"<{name}>", "".join(text), lang, None, "literal"))
+
+    parser = expat.ParserCreate(namespace_separator="")  # names become whole IRIs
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text.append
+    try:
+        parser.Parse(document or "", True)
+    except expat.ExpatError:
+        pass
+    return found
+
+
+def parse_documents(documents: DataFrame, column: str = "document") -> DataFrame:
+    """The statements of whole RDF/XML documents, one document to a row.
+    Literals keep their spaces, blank nodes their names; null and empty
+    documents, nested nodes and nodes without a name give no row."""
+    schema = pa.schema([(name, pa.string()) for name in STATEMENT])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for document in batch.column(0):
+                columns = list(zip(*statements_in(document.as_py())))
+                if columns:
+                    yield pa.record_batch([pa.array(c, pa.string()) for c in columns], schema=schema)
+
+    return documents.select(column).mapInArrow(run, ", ".join(f"{name} string" for name in STATEMENT))
