@@ -64,10 +64,10 @@ def label_index(spark: SparkSession, data_dir: str, question: int = 9) -> DataFr
 
 def one_hot_slots(spark: SparkSession, data_dir: str, question: int = 9) -> DataFrame:
     """Slots raw substance codes take in a one-hot vector sized by the largest
-    training code, the last slot dropped."""
-    split = split_of(spark, data_dir, question)
-    size = split.where(F.col("is_train")).agg(F.max(FEATURE)).scalar()
-    codes = split.select(FEATURE).distinct()
+    training code, the last slot dropped. The largest is taken over one row
+    per code."""
+    codes = split_of(spark, data_dir, question).groupBy(FEATURE).agg(F.max("is_train").alias("trained"))
+    size = F.max(F.when(F.col("trained"), F.col(FEATURE))).over(Window.partitionBy())
     return codes.select(FEATURE, size.cast("int").alias("vector_size"),
                         F.when(F.col(FEATURE) < size, F.col(FEATURE)).cast("int").alias("slot"),
                         (F.col(FEATURE) <= size).alias("valid"))

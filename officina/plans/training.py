@@ -10,7 +10,10 @@ large shares of the composition rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import mul
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from officina.functions.amounts import strip_percent
@@ -157,35 +160,32 @@ def class_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts after each stage of the join job. Composition and class
-    stages come from one aggregation each; the join stages are counted on the
-    joined frames."""
-    comps = compositions(spark, data_dir)
+    """Row counts after each stage of the join job. Rows are counted by key on
+    each side and the counts multiplied, so no join is carried out row by row
+    and the price list and compositions are read once."""
+    one = F.count(F.lit(1))
     route_ok = ~F.coalesce(contains_any(spec.ROUTE_COLUMNS, spec.ROUTE_KEYWORDS), F.lit(True))
-    comp_counts = comps.agg(F.count(F.lit(1)).alias("c1"), F.count_if(route_ok).alias("c2"),
-                            F.count_if(route_ok & (F.col("nature") == spec.ACTIVE_SUBSTANCE)).alias("c3"))
+    comps = compositions(spark, data_dir).groupBy("cis").agg(
+        one.alias("read"), F.count_if(route_ok).alias("route"),
+        F.count_if(route_ok & (F.col("nature") == spec.ACTIVE_SUBSTANCE)).alias("active"))
+    products = table(spark, data_dir, "products").groupBy("cis").agg(one.alias("products"))
     classes = class_rows(spark, data_dir)
-    class_counts = classes.agg(F.count(F.lit(1)).alias("c6"),
-                               F.count_if(F.col("cip7").isNotNull() & F.col("idclass").isNotNull()).alias("c7"))
+    of_package = complete_classes(classes).groupBy("cip7").agg(one.alias("classes"))
     current = catalogue.current_catalogue(catalogue.clean_with_release(pricelist.price_lines(spark, data_dir)))
-    active = active_current(current).select(F.col("cis").cast("long").alias("cis"),
-                                            F.col("cip7").cast("long").alias("cip7"))
-    with_product = route_filtered(comps).join(table(spark, data_dir, "products"), "cis")
-    with_catalogue = with_product.join(active, "cis")
-    training = with_catalogue.join(complete_classes(classes), "cip7")
-    stages = [("compositions", comp_counts.select(F.col("c1").alias("rows"))),
-              ("route_filter", comp_counts.select(F.col("c2").alias("rows"))),
-              ("nature_sa", comp_counts.select(F.col("c3").alias("rows"))),
-              ("with_product", with_product.agg(F.count(F.lit(1)).alias("rows"))),
-              ("with_catalogue", with_catalogue.agg(F.count(F.lit(1)).alias("rows"))),
-              ("classes_read", class_counts.select(F.col("c6").alias("rows"))),
-              ("classes_complete", class_counts.select(F.col("c7").alias("rows"))),
-              ("training", training.agg(F.count(F.lit(1)).alias("rows")))]
-    out = None
-    for i, (name, frame) in enumerate(stages, start=1):
-        row = frame.select(F.lit(i).alias("stage_no"), F.lit(name).alias("stage"), F.col("rows").cast("long"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    packages = active_current(current).select(F.col("cis").cast("long").alias("cis"), F.col("cip7").cast("long").alias("cip7"))
+    of_product = packages.join(of_package, "cip7", "left").groupBy("cis").agg(one.alias("packages"), F.sum("classes").alias("classes"))
+
+    def total(*factors: str) -> Column:
+        return F.coalesce(F.sum(reduce(mul, map(F.col, factors))), F.lit(0)).cast("long")
+
+    joined = comps.join(products, "cis", "left").join(of_product, "cis", "left").agg(
+        total("read").alias("s1"), total("route").alias("s2"), total("active").alias("s3"), total("active", "products").alias("s4"),
+        total("active", "products", "packages").alias("s5"), total("active", "products", "classes").alias("s8"))
+    class_counts = classes.agg(one.alias("s6"), F.count_if(F.col("cip7").isNotNull() & F.col("idclass").isNotNull()).alias("s7"))
+    names = "stage_no, stage, rows"
+    stages = joined.selectExpr(f"stack(6, 1, 'compositions', s1, 2, 'route_filter', s2, 3, 'nature_sa', s3, 4, 'with_product', s4, "
+                               f"5, 'with_catalogue', s5, 8, 'training', s8) as ({names})")
+    return stages.unionByName(class_counts.selectExpr(f"stack(2, 6, 'classes_read', s6, 7, 'classes_complete', s7) as ({names})")).orderBy("stage_no")
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,11 +222,11 @@ def class_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = training_rows(spark, data_dir)
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    per = rows.groupBy("idclass").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("cip7").alias("packages"),
-                                      F.count_distinct("codeSub").alias("substances"))
-    return per.withColumn("share", F.col("rows") / total)
+    """How packages and training rows spread over the classes. The total is
+    summed over one row per class."""
+    per = training_rows(spark, data_dir).groupBy("idclass").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("cip7").alias("packages"), F.count_distinct("codeSub").alias("substances"))
+    return per.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
 
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,8 +247,6 @@ def safe_candidates(spark: SparkSession, data_dir: str, question: int = 9) -> Da
 
 
 def substance_product_top(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    from pyspark.sql.window import Window
-
     active = compositions(spark, data_dir).where(F.col("nature") == spec.ACTIVE_SUBSTANCE)
     per_product = active.groupBy("codeSub", "cis").agg(F.count(F.lit(1)).alias("n"), F.min("substance").alias("s"))
     per_code = per_product.groupBy("codeSub").agg(F.count(F.lit(1)).alias("products"), F.sum("n").alias("rows"),

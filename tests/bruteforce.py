@@ -7,11 +7,14 @@ import datetime as dt
 import json
 import re
 from collections import Counter, defaultdict
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Decimal
+from functools import lru_cache
 from itertools import product
 
 import pyarrow.parquet as pq
 
+from officina.plans import spec
+
 INT_MAX = 2**31 - 1
 LONG_MAX = 2**63 - 1
 
@@ -311,3 +314,25 @@ def class_rows(data_dir: str) -> list[tuple]:
 
         out.append((as_id(obj.get("cip")), as_id(obj.get("idclass"))))
     return out
+
+
+# -- training table -----------------------------------------------------------------
+
+@lru_cache
+def training_rows(data_dir: str) -> list[tuple]:
+    """(cis, cip7, cip13, idclass, codeSub) of the joined training table."""
+    clean, _ = audited(typed_lines(data_dir))
+    current = [r for r in merged_catalogue(clean).values()]
+    cat = active(current)
+    comps = [c for c in load(data_dir, "compositions")
+             if c["nature"] == "SA" and c["ref"] is not None and c["forme"] is not None
+             and not any(k in c["ref"] or k in c["forme"] for k in spec.ROUTE_KEYWORDS)]
+    products = load(data_dir, "products")
+    classes = [c for c in class_rows(data_dir) if c[0] is not None and c[1] is not None]
+    out = []
+    for c in comps:
+        for p in (p for p in products if p["cis"] == c["cis"]):
+            for a in (a for a in cat if a["cis"] == c["cis"]):
+                for cl in (x for x in classes if x[0] == a["cip7"]):
+                    out.append((c["cis"], a["cip7"], a["cip13"], cl[1], c["codeSub"]))
+    return out

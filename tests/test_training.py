@@ -41,26 +41,8 @@ def test_class_lines_parse(spark, data_dir):
         bf.multiset(duck(data_dir, CLASS_CONFLICTS_SQL))
 
 
-def _training_python(data_dir):
-    clean, _ = bf.audited(bf.typed_lines(data_dir))
-    current = [r for r in bf.merged_catalogue(clean).values()]
-    cat = bf.active(current)
-    comps = [c for c in bf.load(data_dir, "compositions")
-             if c["nature"] == "SA" and c["ref"] is not None and c["forme"] is not None
-             and not any(k in c["ref"] or k in c["forme"] for k in spec.ROUTE_KEYWORDS)]
-    products = bf.load(data_dir, "products")
-    classes = [c for c in bf.class_rows(data_dir) if c[0] is not None and c[1] is not None]
-    out = []
-    for c in comps:
-        for p in (p for p in products if p["cis"] == c["cis"]):
-            for a in (a for a in cat if a["cis"] == c["cis"]):
-                for cl in (x for x in classes if x[0] == a["cip7"]):
-                    out.append((c["cis"], a["cip7"], a["cip13"], cl[1], c["codeSub"]))
-    return out
-
-
 def test_training_table_matches_python_join(spark, small_dir):
-    want = bf.multiset(_training_python(small_dir))
+    want = bf.multiset(bf.training_rows(small_dir))
     got = training.training_table(spark, small_dir)
     assert got.columns == training.TRAINING_COLUMNS
     assert bf.multiset(bf.rows_of(got.select("cis", "cip7", "cip13", "idclass", "codeSub"))) == want
@@ -69,7 +51,7 @@ def test_training_table_matches_python_join(spark, small_dir):
 
 
 def test_profiles_against_python(spark, small_dir):
-    rows = _training_python(small_dir)
+    rows = bf.training_rows(small_dir)
     pairs = Counter((r[4], r[3]) for r in rows)
     assert {tuple(r) for r in training.pairs(spark, small_dir).collect()} == set(pairs)
     got = {(r.codeSub, r.idclass): r.rows for r in training.pair_counts(spark, small_dir).collect()}
