@@ -7,6 +7,7 @@ adds how many words the mix takes from each document.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from officina.llm import decontamination, quality_rules, queries, secrets, simhash
 from officina.sources.files import table
@@ -15,7 +16,9 @@ from officina.workspace import run_dir
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rules = quality_rules.fit_rules(docs, table(spark, sf_dir, "labels"))
-    return quality_rules.judge(docs, rules).where("kept").select(docs.columns)
+    # The whole row travels along, so that no column of the documents is lost to a statistic of the same name.
+    judged = quality_rules.judge(docs.select("doc_id", "text", F.struct("*").alias("document")), rules)
+    return judged.where("kept").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
