@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType
 
@@ -40,22 +40,21 @@ class Field:
         return self.kind != "string"
 
 
-def read_raw_lines(spark, path: str) -> DataFrame:
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of the files under ``path`` as (file, line_no, line bytes),
-    each line keeping its line break, in the same shape as the stored
-    price-list line table. Bytes go through ISO-8859-1, which maps every byte
-    to one character and back, so any single-byte encoding survives intact.
-    A file is read by one task, the unit in which price lists are shipped."""
-    files = spark.read.format("binaryFile").load(path)
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    pieces = files.select(F.element_at(F.split("path", "/"), -1).alias("file"),
-                          F.posexplode(F.split(text, "\n", -1)).alias("pos", "piece"),
-                          F.size(F.split(text, "\n", -1)).alias("n"))
-    # The piece after a final line break is empty and is not a line.
-    lines = where_computed(pieces, (F.col("pos") < F.col("n") - 1) | (F.col("piece") != ""))
-    with_break = F.when(F.col("pos") < F.col("n") - 1, F.concat("piece", F.lit("\n"))).otherwise(F.col("piece"))
-    return lines.select("file", (F.col("pos") + 1).cast("int").alias("line_no"),
-                        F.encode(with_break, "ISO-8859-1").alias("line"))
+    in the same shape as the stored price-list line table. Only a line feed
+    ends a line; it is kept, and added to a last line without one.
+
+    Large files are read in splits. Lines are numbered within their split,
+    and the lines of the splits before it are added."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("path", "split").agg(F.count(F.lit(1)).alias("lines")).select(
+        "path", "split", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    numbered = lines.withColumn("nth", F.row_number().over(Window.partitionBy("path", "split").orderBy("place")))
+    return numbered.join(splits, ["path", "split"]).select("file", (F.col("before") + F.col("nth")).cast("int").alias("line_no"), "line")
 
 
 def decode_lines(lines: DataFrame, bytes_col: str = "line", text_col: str = "text",
