@@ -1,7 +1,7 @@
 """Turns raw documents into a training mix, stage by stage.
 
 Each stage takes every document that the one before it kept. The last one
-adds how many words the mix takes from each document.
+keeps the documents that the mix takes words from, and adds how many.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return queries.mixed(docs)
+    return queries.mixed(docs).where("taken > 0")
 
 
 STAGES = [

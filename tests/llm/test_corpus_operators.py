@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from officina.llm import (decontamination, main_text, mixing, quality_rules, queries, revisits, secrets, simhash,
                           suffix_tree, toxicity, url_filter)
 
@@ -123,6 +124,15 @@ def test_mix_meets_targets(spark, docs):
     assert sorted(map(str, mixed)) == sorted(map(str, queries.mixed(rows.repartition(3)).collect()))
 
 
+def test_mix_stage_drops_what_the_mix_leaves_out(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('w ', 10) as text", "concat('s', id % 3) as source")
+    got = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    counts = Counter(r.source for r in got)
+    assert all(r.taken > 0 for r in got) and (counts["s0"], counts["s2"]) == (100, 100)
+    assert counts["s1"] == 84  # its target is 833 of 1,000 words
+    assert queries.mixed(docs).count() == 300
+
+
 def test_flow_moves_words_between_overlapping_sources():
     taken = mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 10, "b": 10}, 2)
     assert taken == {("a",): 10, ("a", "b"): 10}  # nothing is repeated
