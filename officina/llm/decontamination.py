@@ -5,10 +5,15 @@ that was given other values still reads the same. Documents and benchmark
 items are joined on hashes of five-word windows of these templates. Windows
 that lie in one line (same shift between document and item) must replace each
 value of the item by one value, and different ones by different ones.
+
+A capital at the start of a text, line or sentence may begin a name or any
+other word. Windows over such words are hashed both ways.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +21,8 @@ from officina.llm import text as T
 
 WIDTH = 5
 COVERED = 0.6
-# Marks from Unicode's private area that begin a name, a number and a unit.
-NAME, NUMBER, UNIT, END = "\ue001", "\ue002", "\ue003", "\ue004"
+# Marks from Unicode's private area that begin a name, a number, a unit, and a word that may be a name.
+NAME, NUMBER, UNIT, START, END = "\ue001", "\ue002", "\ue003", "\ue004", "\ue005"
 UNITS = ("kilometers kilometres kilograms centimeters centimetres meters metres grams liters litres miles feet inches pounds dollars euros "
          "percent hours hour minutes minute seconds second days day weeks week months month years year km kg cm mm mg ml lb ft m g l s h").split()
 FIGURE = r"\d+(?:[.,:/]\d+)*"
@@ -25,24 +30,45 @@ FIGURE = r"\d+(?:[.,:/]\d+)*"
 
 def template_words(text: Column) -> Column:
     """Lower-case words without punctuation; names, numbers and units begin
-    with their mark. A capital after a small letter or comma starts a name."""
+    with their mark. A capital after a small letter or comma starts a name, any
+    other capitalised word may be one."""
     marked = F.regexp_replace(text, r"(?<=[\p{Ll},] )(?=\p{Lu}\p{Ll})", NAME)
+    marked = F.regexp_replace(marked, rf"(?<!\S)(?=[^\p{{L}}\p{{N}}\s{NAME}]*\p{{Lu}}\p{{Ll}})", START)
     marked = F.regexp_replace(marked, rf"(?<![\p{{L}}\p{{N}}])({FIGURE})\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"{NUMBER}$1 {UNIT}$2")
     marked = F.regexp_replace(marked, rf"(?<![\p{{L}}\p{{N}}{NUMBER}.,:/]){FIGURE}", f"{NUMBER}$0")
-    return T.words(F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}{NAME}-{UNIT}\x20\x09-\x0D]+", ""))
+    return T.words(F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}{NAME}-{START}\x20\x09-\x0D]+", ""))
 
 
 def windows(rows: DataFrame, key: str) -> DataFrame:
     """One row per template window: ``key``, its position ``at``, the hash
-    ``h``, and all slots of the text (position and value)."""
+    ``h``, and all slots of the text (position, value and whether it is only
+    perhaps a name). Windows with such words have a second row, ``loose``, in
+    which these are placeholders as well."""
     def is_slot(x: Column) -> Column:
         return (x >= NAME) & (x < END)
 
+    def is_start(x: Column) -> Column:
+        return (x >= START) & (x < END)
+
+    def template(w: Column, start: Callable[[Column], Column]) -> Column:
+        return T.window_hashes(F.transform(w, lambda x: F.when(is_start(x), start(x)).when(is_slot(x), F.substring(x, 1, 1)).otherwise(x)), WIDTH)
+
+    def hashes(w: Column) -> Column:
+        plain = template(w, lambda x: F.substring(x, 2, 1_000_000_000))
+        loose = F.zip_with(plain, template(w, lambda x: F.lit(NAME)), lambda a, b: F.when(a != b, b))
+        return F.when(F.exists(w, is_start), F.concat(plain, loose)).otherwise(plain)
+
+    def slot(x: Column, i: Column) -> Column:
+        return F.struct(i.alias("i"), F.when(is_start(x), F.concat(F.lit(NAME), F.substring(x, 2, 1_000_000_000))).otherwise(x).alias("x"), is_start(x).alias("start"))
+
     prepared = rows.select(key, T.bound(template_words(T.text_or_empty("text")), lambda w: F.struct(
         F.size(w).alias("n"),
-        F.filter(F.transform(w, lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda s: is_slot(s["x"])).alias("slots"),
-        T.window_hashes(F.transform(w, lambda x: F.when(is_slot(x), F.substring(x, 1, 1)).otherwise(x)), WIDTH).alias("hs"))).alias("t"))
-    return prepared.select(key, "t.n", "t.slots", F.posexplode("t.hs").alias("at", "h"))
+        F.filter(F.transform(w, lambda x, i: F.when(is_slot(x), slot(x, i))), lambda s: s.isNotNull()).alias("slots"),
+        hashes(w).alias("hs"))).alias("t"))
+    # The second rows follow the first ones; they are null where they would be the same.
+    count = F.greatest(F.col("n") - WIDTH + 1, F.lit(1))
+    return prepared.select(key, "t.n", "t.slots", F.posexplode("t.hs").alias("place", "h")).where("h is not null").select(
+        key, "n", "slots", (F.col("place") % count).alias("at"), (F.col("place") >= count).alias("loose"), "h")
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -54,24 +80,31 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts match nothing; repeated rows count once; other
     columns are ignored.
     """
-    items = windows(benchmark, "item_id").select("item_id", "n", F.col("slots").alias("item_slots"), F.col("at").alias("item_at"), "h")
+    items = windows(benchmark, "item_id").select(
+        "item_id", "n", F.col("slots").alias("item_slots"), F.col("at").alias("item_at"), F.col("loose").alias("item_loose"), "h")
     hits = windows(documents, "doc_id").drop("n").join(items, "h")
 
-    def inside(slots: str, at: str) -> Column:
-        return F.transform(F.filter(slots, lambda s: (s["i"] >= F.col(at)) & (s["i"] < F.col(at) + WIDTH)), lambda s: s["x"])
+    def inside(slots: str, at: str, loose: str) -> Column:
+        return F.transform(F.filter(slots, lambda s: (s["i"] >= F.col(at)) & (s["i"] < F.col(at) + WIDTH) & (F.col(loose) | ~s["start"])), lambda s: s["x"])
 
     # Equal templates have their slots at equal places, so they pair up in order.
-    pairs = F.zip_with(inside("item_slots", "item_at"), inside("slots", "at"), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    lines = hits.select("doc_id", "item_id", "n", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs")).groupBy(
-        "doc_id", "item_id", "n", "shift").agg(F.collect_set("item_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    pairs = F.zip_with(inside("item_slots", "item_at", "item_loose"), inside("slots", "at", "loose"), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    loose = F.col("loose") | F.col("item_loose")
+
+    def line(keep: Column) -> Column:
+        return F.struct(F.collect_set(F.when(keep, F.col("item_at"))).alias("starts"), F.array_distinct(F.flatten(F.collect_set(F.when(keep, F.col("pairs"))))).alias("pairs"))
+
+    lines = hits.select("doc_id", "item_id", "n", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs"), loose.alias("loose")).groupBy(
+        "doc_id", "item_id", "n", "shift").agg(line(F.lit(True)).alias("all"), line(~F.col("loose")).alias("sure"))
 
-    def values(side: str) -> Column:
-        return F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
+    def consistent(pairs: Column) -> Column:
+        return (F.size(F.array_distinct(pairs["a"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["b"])) == F.size(pairs))
 
-    consistent = lines.where((values("a") == F.size("pairs")) & (values("b") == F.size("pairs")))
-    places = F.flatten(F.transform("starts", lambda s: F.sequence(s, F.least(s + WIDTH, F.col("n")) - 1)))
-    changed = F.exists("pairs", lambda p: p["a"] != p["b"])
-    found = consistent.select("doc_id", "item_id", "n", F.explode(F.array_distinct(places)).alias("place"), changed.alias("changed")).groupBy(
+    # Words that only may be names count where they fit the other values; else the line stands without them.
+    fitting = lines.select("doc_id", "item_id", "n", F.when(consistent(F.col("all.pairs")), F.col("all")).when(consistent(F.col("sure.pairs")), F.col("sure")).alias("line"))
+    places = F.flatten(F.transform("line.starts", lambda s: F.sequence(s, F.least(s + WIDTH, F.col("n")) - 1)))
+    changed = F.exists("line.pairs", lambda p: p["a"] != p["b"])
+    found = fitting.select("doc_id", "item_id", "n", F.explode(F.array_distinct(places)).alias("place"), changed.alias("changed")).groupBy(
         "doc_id", "item_id", "n").agg(F.count_distinct("place").alias("places"), F.min("changed").alias("changed"))
     return found.withColumn("covered", F.col("places") / F.col("n")).where(F.col("covered") >= COVERED).groupBy("doc_id", "item_id").agg(
         F.max("covered").alias("covered"), F.min("changed").alias("changed"))

@@ -95,6 +95,15 @@ def test_leaks_survive_other_names_and_numbers(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} >= {4, 5, 6}
 
 
+def test_leaks_survive_other_names_at_sentence_starts(spark):
+    item = "Tom has 12 red apples. Anna has 5 green pears. Max eats 3 of them. How many are left?"
+    renamed = "Jim has 40 red apples. Eve has 7 green pears. Ben eats 2 of them. How many are left?"
+    texts = {1: renamed, 2: f"A question:\n{renamed}", 3: item.lower(), 4: renamed.replace("Eve", "Jim").replace("Ben", "Jim"), 5: f"So, {renamed}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.covered, r.changed) for r in decontamination.leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()}
+    assert got == {1: (1.0, True), 2: (1.0, True), 3: (1.0, False), 5: (1.0, True)}  # one name for three is another question
+
+
 def test_secrets_reach_sensitive_names_through_constants(spark):
     # Made-up credentials.
     text = 'part = "Zx81qPw2Lk"\ndb_secret_key = part + "9s"\nname = "Zx81qPw2LkAb"\ntoken: abcdefgh\nnote: see AKIA0000000000001 ' + "0af" * 12
