@@ -5,7 +5,9 @@ Base patterns find assignments to a few well-known names, access-key ids and
 long hexadecimal strings. Beyond them, assignments in source code and
 configuration files are read as pairs of a name and an expression. Constants
 are carried forward to where they are used, and the literals that reach a
-sensitive name are scored by that name and by how random they look.
+sensitive name are scored by that name and by how random they look. Under the
+most sensitive names any quoted literal counts, so that passphrases and
+passwords of letters alone are found too.
 """
 
 from __future__ import annotations
@@ -36,8 +38,10 @@ NAME_WEIGHTS = {
     "accesskey": 0.9, "secretkey": 1.0, "token": 0.9, "credential": 0.9, "credentials": 0.9, "bearer": 0.9,
     "auth": 0.7, "authorization": 0.7, "signature": 0.6, "key": 0.6, "salt": 0.6, "pass": 0.8,
 }
-PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|-+)$|changeme|example|placeholder|your[_-]|<.*>|\$\{|\{\{|%\(")
+PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|-+|\[.*\])$|changeme|example|placeholder|your[_-]|<.*>|\$\{|\{\{|%\(")
 THRESHOLD = 0.5
+SURE_NAME = 0.8  # from this weight on, quoted literals need not look random
+SHORTEST = 8
 
 
 def name_weight(name: str) -> float:
@@ -47,31 +51,55 @@ def name_weight(name: str) -> float:
 
 def randomness(value: str) -> float:
     """0 for short values, placeholders and plain words, up to 1 for random strings."""
-    if len(value) < 8 or PLACEHOLDER.search(value) or re.search(r"\s", value):
+    if len(value) < SHORTEST or PLACEHOLDER.search(value) or re.search(r"\s", value):
         return 0.0
     kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     return min(1.0, entropy / 3.5) if kinds > 1 and re.search("[0-9]", value) else 0.0
 
 
+def literals(value: list) -> tuple[list[tuple[int, int]], bool]:
+    """The spans a value is built from, each once and in order, and whether
+    some of it is known as a secret."""
+    spans: dict[tuple[int, int], None] = {}
+    seen, waiting, known = set(), [value], False
+    while waiting:
+        part = waiting.pop()
+        if part is None:
+            known = True
+        elif isinstance(part, tuple):
+            spans[part] = None
+        elif id(part) not in seen:
+            seen.add(id(part))
+            waiting.extend(reversed(part))
+    return list(spans), known
+
+
 def assigned_secrets(text: str) -> set[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name."""
-    constants: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
+    # A value lists spans and, by reference, the values of constants. None stands for spans that were found.
+    constants: dict[str, list] = {}
     found: set[tuple[int, int]] = set()
     for pair in ASSIGNMENT.finditer(text):
-        value, parts = "", ()
+        value: list = []
         for term in ONE_TERM.finditer(text, *pair.span(3)):
             word, (start, end) = term[0], term.span()
             if word[0] in "\"'":
-                value, parts = value + word[1:-1], (*parts, (start + 1, end - 1))
-            elif word in constants:
-                value, parts = value + constants[word][0], parts + constants[word][1]
+                value.append((start + 1, end - 1))
             else:
-                value, parts = value + word, (*parts, (start, end))
-        if len(parts) <= 64:  # longer sums aren't carried on, each is still scored where it stands
-            constants[pair[2]] = value, parts
-        if name_weight(pair[2]) * randomness(value) >= THRESHOLD:
-            found.update(p for p in parts if p[1] > p[0])
+                value.append(constants.get(word, (start, end)))
+        constants[pair[2]] = value
+        weight = name_weight(pair[2])
+        if weight >= THRESHOLD:
+            spans, known = literals(value)
+            quoted = [(a, b) for a, b in spans if text[a - 1] in "\"'"]
+            whole, literal = ("".join(text[a:b] for a, b in s) for s in (spans, quoted))
+            if not known and weight * randomness(whole) < THRESHOLD:
+                if weight < SURE_NAME or len(literal.strip()) < SHORTEST or PLACEHOLDER.search(whole):
+                    continue
+                spans = quoted
+            found.update(s for s in spans if s[1] > s[0])
+            value[:] = [None]
     return found
 
 

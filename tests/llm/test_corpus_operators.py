@@ -115,6 +115,19 @@ def test_secrets_reach_sensitive_names_through_constants(spark):
     assert secrets.secrets_in(masked[1]) == [] and "Zx81qPw2LkAb" in masked[1]
 
 
+def test_sensitive_names_hold_passphrases_and_long_sums():
+    # Made-up credentials.
+    def values(text):
+        return [text[v:e] for _, _, e, v in secrets.secrets_in(text)]
+
+    assert values('smtp_pwd = "abcdefghijklmnop"') == ["abcdefghijklmnop"]
+    assert values("vault_passphrase: 'correct horse battery staple'") == ["correct horse battery staple"]
+    assert values('smtp_pwd = "your_password"\nsmtp_pwd = "<your own>"\nsmtp_pwd = get_from_vault\ntitle = "correct horse battery"') == []
+    pieces = [f"q{i}Z" for i in range(300)]
+    text = 'k = ""\n' + "".join(f'k = k + "{p}"\n' for p in pieces) + "k = k + k\n" * 60 + "db_pwd = k\n"
+    assert values(text) == pieces
+
+
 def test_secret_digest_has_code_point_spans(spark, tmp_path):
     text = "é token=abcdefgh"  # made up
     spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
