@@ -26,13 +26,41 @@ SIDE = set("nav footer aside form button select dialog menu head".split())
 SIDE_WORDS = set("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal nav navbar "
                  "navigation newsletter notice pager pagination popup promo promoted recommended related replies reply search share sharing sidebar social sponsor sponsored subscribe widget".split())
 ARTICLE = ("article", "main")
+# Elements whose closing tag may be left out, and the opening tags that end them then.
+ENDED_BY = {
+    "p": BLOCKS - set("body caption center dd dt html li summary tbody td tfoot th thead tr".split()) | set("aside center dd dt footer form header hgroup li menu nav search summary".split()),
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "head": {"body"}, "option": {"option", "optgroup"}, "optgroup": {"optgroup"},
+    "td": set("td th tr tbody tfoot".split()), "th": set("td th tr tbody tfoot".split()), "tr": set("tr tbody tfoot".split()),
+    "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "tfoot": {"tbody"},
+}
+# Within these, such as a list in an item, the opening tags belong to elements further in.
+NESTING = BLOCKS - {"address", "div", "p"} | {"button", "object"}
 LEAST_WORD, LEAST_TAG = 0.01, 0.1
 
 
+def ends(side: str, opened: list[str], name: str, closing: bool) -> bool:
+    """Whether a tag ends the element ``side`` that has no closing tag of its
+    own. ``opened`` holds the elements open within it and is kept up to date."""
+    if name in INLINE or name in VOID and name != "hr" or side not in ENDED_BY:
+        return False
+    if closing:
+        if name in opened:
+            while opened.pop() != name:
+                pass
+            return False
+        return name not in (side, "p")  # the closing tag of an element around it
+    if name in ENDED_BY[side] and not NESTING.intersection(opened):
+        return True
+    if name not in VOID:
+        opened.append(name)
+    return False
+
+
 def pieces(page: str) -> Iterator[tuple[str, bool, bool, str | None]]:
     """The page in order: element name, whether it is side matter, whether it
     is inside a marked article, and a text or (for a tag) None."""
     side, depth, inside, block = "", 0, 0, "body"
+    opened: list[str] = []
     for m in TOKEN.finditer(page):
         name = (m[3] or "").lower()
         if not name:
@@ -44,8 +72,13 @@ def pieces(page: str) -> Iterator[tuple[str, bool, bool, str | None]]:
             inside = max(0, inside + (-1 if closing else 1))
             if not (side and inside > 1):  # side matter that was never closed ends here
                 side = ""
+        nested = name in opened
+        if side and ends(side, opened, name, closing):
+            side = ""
         if side:
-            if name == side:
+            if side in ENDED_BY:
+                depth = int(not closing or name != side or nested)
+            elif name == side:
                 depth += -1 if closing else 1
             yield name, True, inside > 0, None
             if not depth:
@@ -55,7 +88,7 @@ def pieces(page: str) -> Iterator[tuple[str, bool, bool, str | None]]:
             marks = {w for v in re.findall(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", m[4], re.I) for w in re.split("[^a-z]+", v.lower())}
             if name in SIDE or marks & SIDE_WORDS or (not inside and (name == "header" or marks & {"header", "masthead"})):
                 if name not in ("body", "html", *ARTICLE):
-                    side, depth = name, 1
+                    side, depth, opened = name, 1, []
         if name not in INLINE and name != "br":
             block = "body" if closing else name
         yield name, bool(side), inside > 0, None

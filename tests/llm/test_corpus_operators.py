@@ -170,6 +170,17 @@ def test_main_text_leaves_side_matter_out(spark):
     assert got == {1: "Tea & cake\nFirst para\nSecond line", 2: "", 3: "", 4: "just text"}
 
 
+def test_side_matter_ends_without_a_closing_tag():
+    def shown(page):
+        return " ".join("".join(t for _, side, _, t in main_text.pieces(page) if t and not side).split())
+
+    assert shown('<article><p class="notice">skip <b>this</b><p>First.</p><p>Second.</p></article>') == "First.Second."
+    assert shown('<article><div><p class="notice">skip</div>First.</article>') == "First."
+    assert shown('<ul><li class="ad">skip<ul><li>skip<li>skip</ul>skip<li>First.</ul>Second.') == "First.Second."
+    assert shown('<ul><li class="ad"><p>skip<p>skip</ul>First.') == "First."
+    assert shown('<div class="ad">skip<p>skip</div><p>First.') == "First."
+
+
 def test_cascade_is_exact_over_its_keys(spark):
     universe = spark.range(20_000).selectExpr("xxhash64(id) as key", "id")
     cascade = url_filter.build_cascade(universe.where("id % 40 = 0"), universe)
