@@ -36,11 +36,11 @@ Hit = tuple[int, int]  # position of the word and its form
 
 
 def forms(word: str) -> Iterator[str]:
-    """The whole word, then its beginnings, longest first."""
-    if len(word) >= SHORTEST:
-        yield word + "$"
-        for n in range(min(LONGEST, len(word)), SHORTEST - 1, -1):
-            yield word[:n]
+    """The whole word, then its beginnings, longest first. Only beginnings
+    have a least length."""
+    yield word + "$"
+    for n in range(min(LONGEST, len(word)), SHORTEST - 1, -1):
+        yield word[:n]
 
 
 @dataclass
@@ -64,7 +64,7 @@ class ToxicField:
     def hits(self, text: str) -> list[Hit]:
         found = []
         for i, word in enumerate(WORD.findall(text.lower())):
-            if word[:SHORTEST] in self.heads:
+            if (word + "$")[:SHORTEST] in self.heads:
                 form = next((f for f in forms(word) if f in self.ids), None)
                 if form:
                     found.append((i, self.ids[form]))

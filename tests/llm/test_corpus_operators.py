@@ -226,6 +226,15 @@ def test_toxic_words_are_learned_and_located(spark):
     assert {r.text[s.start:s.end] for r in got for s in r.j.spans} == {"vile", "creature"}
 
 
+def test_short_toxic_words_are_found(spark):
+    rows = [(i, f"some plain words number{i} " + ("you zog" if i % 4 == 0 else "you kind person"), int(i % 4 == 0)) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    field = toxicity.fit(df.where("doc_id % 5 > 0").drop("toxic"), df.select("doc_id", "toxic"))
+    got = df.select("text", "toxic", toxicity.judge(F.col("text"), field).alias("j")).collect()
+    assert all((r.j.score >= 0.5) == bool(r.toxic) for r in got)
+    assert {r.text[s.start:s.end] for r in got for s in r.j.spans} == {"zog"}
+
+
 def test_marginals_equal_all_labellings():
     field = toxicity.ToxicField({"a": 0, "b": 1}, np.array([3.0, -1.0]))
     hits = [(1, 0), (3, 1), (4, 0)]
