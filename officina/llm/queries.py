@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officina.llm import decontamination, main_text, mixing, quality_rules, secrets, simhash, suffix_tree, toxicity, url_filter
+from officina.llm import decontamination, main_text, mixing, personal_data, quality_rules, secrets, simhash, suffix_tree, toxicity, url_filter
 from officina.llm import text as T
 from officina.sources.files import table
 
@@ -36,20 +36,31 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts by kind and a digest of
-    the findings of the base patterns."""
-    found = table(spark, data_dir, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
-
+def span_report(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the ``found`` spans of each base kind, a digest of these, and
+    all spans as text."""
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    base = F.filter("found", lambda s: s["kind"] != "literal")
-
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    base = F.filter("found", lambda s: s["kind"].isin(*base_kinds))
+    return found.select("doc_id", *map(count, base_kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts by kind and a digest of
+    the findings of the base patterns."""
+    found = table(spark, data_dir, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
+    return span_report(found, ("assign", "access", "hex"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts by kind and a
+    digest of the findings of the base patterns."""
+    found = table(spark, data_dir, "documents").select("doc_id", personal_data.find_personal_data(F.col("text")).alias("found"))
+    return span_report(found, personal_data.BASE_KINDS)
 
 
 def source_weights(sources: list) -> dict:
