@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-# 27 digits before the point, and a sum of two still fits; extra fractional digits round half-up.
-AMOUNT_TYPE = DecimalType(37, 10)
+# 30 digits before the point, and a sum of two still fits; extra fractional digits round half-up.
+AMOUNT_TYPE = DecimalType(37, 7)
 
 # A plain decimal number once commas became dots: optional minus, digits,
 # optional dot followed by digits.

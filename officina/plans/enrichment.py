@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
+from officina.functions.amounts import AMOUNT_TYPE, parse_plain_decimal
 from officina.operators import rdf as rdf_ops
 from officina.plans import catalogue, pricelist, rdf, spec
 
@@ -33,14 +33,13 @@ def holder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's smallest RDF base price against the current price-list
     base price; 'equal' when they agree to the cent."""
-    obj = F.col("object")
-    value = F.when(obj.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), obj.try_cast(DecimalType(30, 10)))
+    value = parse_plain_decimal("object", AMOUNT_TYPE)
     rdf_prices = rdf_ops.with_key(rdf.statements(spark, data_dir).where(F.col("predicate") == spec.PRED_PRICE)) \
         .groupBy("cip13").agg(F.min(value).alias("rdf_dec"))
     current = catalogue.current_catalogue(catalogue.clean_with_release(pricelist.price_lines(spark, data_dir)))
     listed = current.select("cip13", F.col("prix_de_base").alias("list_price"))
     both = rdf_prices.join(listed, "cip13").where(F.col("rdf_dec").isNotNull() & F.col("list_price").isNotNull())
-    list_dec = F.col("list_price").cast(DecimalType(30, 10))
+    list_dec = F.col("list_price").try_cast(AMOUNT_TYPE)
     same = F.round(list_dec, 2) == F.round(F.col("rdf_dec"), 2)
     return both.select("cip13", F.col("rdf_dec").cast("double").alias("rdf_price"), "list_price",
                        (F.col("list_price") - F.col("rdf_dec").cast("double")).alias("difference"),

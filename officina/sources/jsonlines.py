@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -19,15 +18,19 @@ def parse_id_lines(lines: DataFrame, fields: Mapping[str, str], line_col: str =
     """One row per line holding a complete, valid JSON object; other lines give
     no row. ``fields`` maps a JSON field to an output column holding its value
     as a long when it is a JSON integer or a string of ASCII digits, else
-    NULL. Extra fields, key order and spacing do not matter."""
-    schema = ArrayType(StructType([StructField(f, StringType()) for f in fields]))
-    # Within brackets, anything after the object is an error or a second element.
-    parsed = lines.select(F.from_json(F.concat(F.lit("["), line_col, F.lit("]")), schema, _STRICT).alias("_j"), F.col(line_col).alias("_t"))
-    valid = F.col("_t").rlike(r"^[ \t\r\n]*\{") & (F.size("_j") == 1) & F.col("_j")[0].isNotNull()
-
-    def value(field: str) -> Column:
-        text = F.col("_j")[0][field]
-        negative = text.rlike(r"^-[0-9]+\z") & F.col("_t").rlike(rf'"{re.escape(field)}"\s*:\s*-')
-        return F.when(negative, text.try_cast(LongType())).otherwise(digits_fitting(text, LongType()))
-
-    return where_computed(parsed, valid).select(*[value(f).alias(col) for f, col in fields.items()])
+    NULL. Extra fields, key order and spacing do not matter.
+
+    The parser stops at the end of a value and doesn't look at what follows.
+    So each line is parsed twice, as the only element of a list and as the only
+    field of an object: what could close the one is an error in the other."""
+    texts = StructType([StructField(f, StringType()) for f in fields])
+    numbers = StructType([StructField(f, LongType()) for f in fields])
+    line = F.col(line_col)
+    parsed = lines.select(
+        F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(texts), _STRICT).alias("_texts"),
+        F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), StructType([StructField("v", numbers)]), _STRICT)["v"].alias("_numbers"),
+        line.rlike(r"^[ \t\r\n]*\{").alias("_object"))
+    valid = F.col("_object") & (F.size("_texts") == 1) & F.col("_texts")[0].isNotNull() & F.col("_numbers").isNotNull()
+    # Read as a number, a JSON string is NULL; then its digits count.
+    return where_computed(parsed, valid).select(*[
+        F.coalesce(F.col("_numbers")[f], digits_fitting(F.col("_texts")[0][f], LongType())).alias(c) for f, c in fields.items()])

@@ -18,10 +18,10 @@ _IRI = r"<[^<>\s]*>"
 _BLANK = r"_:[^\s]+"
 # Unrolled, possessive form: no backtracking or deep recursion on long literals.
 _LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^(' + _IRI + r"))?"
-_SUBJECT = f"^(?:{_IRI}|{_BLANK})$"
-_PREDICATE = f"^{_IRI}$"
+_SUBJECT = f"^(?:{_IRI}|{_BLANK})\\z"
+_PREDICATE = f"^{_IRI}\\z"
 # The object term followed by the terminating " ." at the end of the line.
-_OBJECT_AND_DOT = f"^({_IRI}|{_BLANK}|{_LITERAL})[ \\t]+\\.$"
+_OBJECT_AND_DOT = f"^({_IRI}|{_BLANK}|{_LITERAL})[ \\t]+\\.\\z"
 _JSON_OPTIONS = {"allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
 
 
@@ -49,7 +49,8 @@ def parse_ntriples(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     object's unescaped lexical value (IRIs and blank nodes as written),
     ``lang``, ``datatype`` (with brackets) and ``object_kind`` (``iri``,
     ``blank`` or ``literal``). Comments, empty and malformed lines give no
-    row; repeated lines give repeated rows.
+    row; repeated lines give repeated rows. Only spaces and tabs around a
+    statement are ignored: a carriage return after it makes the line malformed.
 
     Per line this costs one split and one validating regular expression; the
     parts of a valid literal are then cut out by position (its closing quote

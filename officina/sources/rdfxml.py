@@ -5,7 +5,9 @@ Covers node elements (``rdf:Description`` by default) identified by
 (with optional ``xml:lang`` or ``rdf:datatype``), an ``rdf:resource`` or an
 ``rdf:nodeID``.
 
-``parse_documents`` takes whole documents, whatever prefixes each declares.
+``parse_documents`` takes whole documents, whatever prefixes each declares. It
+also reads what the other short forms state: a node element's own name as its
+type, and its attributes as literals.
 ``read_rdfxml`` is for files too large for that: Spark's XML source splits
 them into node elements, and a fixed ``namespaces`` map expands the names.
 """
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
-XML_LANG = "http://www.w3.org/XML/1998/namespacelang"
+XML = "http://www.w3.org/XML/1998/namespace"
+XML_LANG = f"{XML} lang"
 STATEMENT = ("subject", "predicate", "object", "lang", "datatype", "object_kind")
 _PROPERTY = "struct<value:string,resource:string,node:string,lang:string,datatype:string>"
 _ATTRS = {"value": "_VALUE", "resource": "_rdf:resource", "node": "_rdf:nodeID", "lang": "_xml:lang",
@@ -91,26 +94,34 @@ def read_rdfxml(spark: SparkSession, path: str, namespaces: Mapping[str, str],
 
 def _reference(attributes: Mapping[str, str], iri_name: str) -> str | None:
     """The IRI or blank node that an element's attributes name."""
-    if RDF + iri_name in attributes:
-        return f"<{attributes[RDF + iri_name]}>"
-    node = attributes.get(RDF + "nodeID")
+    if f"{RDF} {iri_name}" in attributes:
+        return f"<{attributes[f'{RDF} {iri_name}']}>"
+    node = attributes.get(f"{RDF} nodeID")
     return f"_:{node}" if node else None
 
 
 def statements_in(document: str | None) -> list[tuple]:
-    """The statements of one document, in order. Those completed before a
-    fault in its XML (such as a missing end) are kept, the rest can't be read."""
+    """The statements of one document, in order; none if its XML is at fault
+    anywhere, for instance cut off."""
     found: list[tuple] = []
     langs: list[str | None] = [None]  # one for each open element: 2 at the root, 3 in a node, 4 in a property
     subject: str | None = None
     attributes: Mapping[str, str] | None = None
     text: list[str] = []
 
-    def start(_: str, given: dict[str, str]) -> None:
+    def iri(name: str) -> str:
+        return f"<{name.replace(' ', '')}>"
+
+    def start(name: str, given: dict[str, str]) -> None:
         nonlocal subject, attributes
         langs.append(given.get(XML_LANG, langs[-1]))
         if len(langs) == 3:
             subject = _reference(given, "about")
+            if subject and name != f"{RDF} Description":
+                found.append((subject, f"<{RDF}type>", iri(name), None, None, "iri"))
+            if subject:
+                found.extend((subject, iri(a), value, langs[-1] or None, None, "literal") for a, value in given.items()
+                             if " " in a and a.split(" ")[0] not in (RDF, XML))
         elif len(langs) == 4:
             attributes = given
             text.clear()
@@ -120,27 +131,27 @@ def statements_in(document: str | None) -> list[tuple]:
     def end(name: str) -> None:
         lang = langs.pop() or None
         if len(langs) == 3 and subject and attributes is not None:
-            target, datatype = _reference(attributes, "resource"), attributes.get(RDF + "datatype")
+            target, datatype = _reference(attributes, "resource"), attributes.get(f"{RDF} datatype")
             if target:
-                found.append((subject, f"<{name}>", target, None, None, "blank" if target.startswith("_:") else "iri"))
+                found.append((subject, iri(name), target, None, None, "blank" if target.startswith("_:") else "iri"))
             elif datatype:
-                found.append((subject, f"<{name}>", "".join(text), None, f"<{datatype}>", "literal"))
+                found.append((subject, iri(name), "".join(text), None, f"<{datatype}>", "literal"))
             else:
-                found.append((subject, f"<{name}>", "".join(text), lang, None, "literal"))
+                found.append((subject, iri(name), "".join(text), lang, None, "literal"))
 
-    parser = expat.ParserCreate(namespace_separator="")  # names become whole IRIs
+    parser = expat.ParserCreate(namespace_separator=" ")  # names become their namespace, a space and the local name
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text.append
     try:
         parser.Parse(document or "", True)
     except expat.ExpatError:
-        pass
+        return []
     return found
 
 
 def parse_documents(documents: DataFrame, column: str = "document") -> DataFrame:
     """The statements of whole RDF/XML documents, one document to a row.
-    Literals keep their spaces, blank nodes their names; null and empty
-    documents, nested nodes and nodes without a name give no row."""
+    Literals keep their spaces, blank nodes their names. Null, empty and
+    malformed documents, nested nodes and nodes without a name give no row."""
     schema = pa.schema([(name, pa.string()) for name in STATEMENT])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,25 +9,26 @@ HEAD = f'<rdf:RDF xmlns:rdf="{RDF}" xmlns:x="http://x.example.org/">'
 
 
 def by_element_tree(document: str) -> list[tuple]:
-    """A document may be cut off; its complete property elements count."""
-    parser = ET.XMLPullParser(["start", "end"])
-    parser.feed(document)
-    events = list(parser.read_events())
-    ended = {element for event, element in events if event == "end"}
+    try:
+        root = ET.fromstring(document)
+    except ET.ParseError:
+        return []
+    iri = lambda tag: "<" + tag[1:].replace("}", "") + ">"
     out = []
-    for node in events[0][1]:
+    for node in root:
         about = node.get(f"{{{RDF}}}about")
         subject = f"<{about}>" if about else "_:" + node.get(f"{{{RDF}}}nodeID")
-        for p in ended.intersection(node):
+        if node.tag != f"{{{RDF}}}Description":
+            out.append((subject, f"<{RDF}type>", iri(node.tag), None, None, "iri"))
+        for p in node:
             resource, blank, datatype = (p.get(f"{{{RDF}}}{n}") for n in ("resource", "nodeID", "datatype"))
             lang = p.get("{http://www.w3.org/XML/1998/namespace}lang")
-            name = "<" + p.tag[1:].replace("}", "") + ">"
             if resource:
-                out.append((subject, name, f"<{resource}>", None, None, "iri"))
+                out.append((subject, iri(p.tag), f"<{resource}>", None, None, "iri"))
             elif blank:
-                out.append((subject, name, f"_:{blank}", None, None, "blank"))
+                out.append((subject, iri(p.tag), f"_:{blank}", None, None, "blank"))
             else:
-                out.append((subject, name, p.text or "", lang, datatype and f"<{datatype}>", "literal"))
+                out.append((subject, iri(p.tag), p.text or "", lang, datatype and f"<{datatype}>", "literal"))
     return out
 
 
@@ -39,16 +40,20 @@ def test_statements_equal_element_tree(spark, data_dir):
 
 
 def test_odd_documents(spark):
-    # Made-up documents: other prefixes, inherited language, markup within text, a nested node, faults.
+    # Made-up documents: other prefixes, inherited language, markup within text, a nested node, a typed node with attributes, faults.
     documents = [
         f'<r:RDF xmlns:r="{RDF}" xmlns="http://x.example.org/" xml:lang="fr"><r:Description r:about="a"><p> é &amp; <![CDATA[<b>]]><!-- no --> </p><q xml:lang=""/></r:Description></r:RDF>',
-        HEAD + '<rdf:Description rdf:nodeID="n"><x:p rdf:resource="b"/><x:q><rdf:Description rdf:about="c"/></x:q><x:r>cut',
+        HEAD + '<rdf:Description rdf:nodeID="n"><x:p rdf:resource="b"/><x:q><rdf:Description rdf:about="c"/></x:q></rdf:Description></rdf:RDF>',
+        HEAD + '<x:T rdf:about="t" x:a="1" xml:lang="en" plain="2"><x:p rdf:datatype="d">3</x:p></x:T></rdf:RDF>',
+        HEAD + '<rdf:Description rdf:about="a"><x:p rdf:resource="b"/><x:r>cut',
         HEAD + '<rdf:Description><x:p>nameless</x:p></rdf:Description></rdf:RDF>',
         "no markup", "", None]
     got = bf.rows_of(parse_documents(spark.createDataFrame([(d, 1) for d in documents], "document string, subject int")))
     p = "<http://x.example.org/p>"
     assert Counter(got) == Counter([
-        ("<a>", p, " é & <b> ", "fr", None, "literal"), ("<a>", "<http://x.example.org/q>", "", None, None, "literal"), ("_:n", p, "<b>", None, None, "iri")])
+        ("<a>", p, " é & <b> ", "fr", None, "literal"), ("<a>", "<http://x.example.org/q>", "", None, None, "literal"), ("_:n", p, "<b>", None, None, "iri"),
+        ("<t>", f"<{RDF}type>", "<http://x.example.org/T>", None, None, "iri"), ("<t>", "<http://x.example.org/a>", "1", "en", None, "literal"),
+        ("<t>", p, "3", None, "<d>", "literal")])
 
 
 def test_split_files_give_the_same_statements(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Values that lenient parsers would let through."""
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 from officina.functions.amounts import parse_decimal_comma
 from officina.functions.dates import parse_date
 from officina.functions.ids import digits_fitting
+from officina.plans import enrichment, spec
 from officina.sources.jsonlines import parse_id_lines
+from officina.sources.ntriples import parse_ntriples
 
 
 def test_class_lines_take_only_whole_json_objects(spark):
@@ -21,6 +24,12 @@ def test_class_lines_take_only_whole_json_objects(spark):
         '{"cip": 1, "idclass": 2} junk}': None,
         '{"cip": 1, "idclass": 2}{"cip": 3}': None,
         '{"cip": 1, "idclass": 2},{"cip": 3}': None,
+        '{"cip": 1, "idclass": 2}] junk': None,
+        '{"cip": 1, "idclass": 2}],[{}': None,
+        '{"cip": 1, "idclass": 2}} junk': None,
+        '{"cip": 1, "idclass": 2},"w":{}': None,
+        '{"cip": "-5", "x": {"cip": -5}, "idclass": 7.0}': (None, None),
+        '{"cip": "007", "idclass": 99999999999999999999}': (7, None),
         '{"cip": 1, "idcl': None,
         "[1]": None,
         "": None,
@@ -38,6 +47,23 @@ def test_a_line_break_is_no_part_of_a_value(spark):
 
 
 def test_long_amounts_are_kept(spark):
-    text = "1234567890123456789012345,25"
-    value = spark.range(1).select(parse_decimal_comma(F.lit(text))).first()[0]
-    assert value == Decimal(text.replace(",", "."))
+    for text in ("1234567890123456789012345,25", "-123456789012345678901234567890,25"):
+        value = spark.range(1).select(parse_decimal_comma(F.lit(text))).first()[0]
+        assert value == Decimal(text.replace(",", "."))
+
+
+def test_statement_lines_end_with_their_dot(spark):
+    lines = ["<s> <p> <o> .", " <s> <p> <o> .\t ", "<s> <p> <o> .\r", "<s> <p> <o> .\n", "<s> <p>\n <o> .", '<s> <p> "o"\r .']
+    got = parse_ntriples(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [tuple(r)[:3] for r in got] == [("<s>", "<p>", "<o>")] * 2
+
+
+def test_prices_with_many_digits_are_reconciled(spark, tmp_path):
+    # Made-up lines: the same price of 25 digits in the dump and in the price list.
+    price = "1234567890123456789012345"
+    line = "\t".join(["1", "2", "x", "x", "x", "01/01/2020", "3400930000001", "oui", "", price, "", "0", ""])
+    spark.createDataFrame([(f"<http://e/3400930000001> {spec.PRED_PRICE} \"{price}\" .",)], "line string").write.parquet(f"{tmp_path}/rdf_lines.parquet")
+    rows = [("f", "2022-11", datetime(2022, 11, 1), 2, bytearray(line.encode()))]
+    spark.createDataFrame(rows, "file string, release string, received_at timestamp, line_no int, line binary").write.parquet(f"{tmp_path}/presentation_lines.parquet")
+    got = enrichment.price_reconciliation(spark, str(tmp_path)).collect()
+    assert [(r.rdf_price, r.list_price, r.difference) for r in got] == [(float(price), float(price), 0.0)]
