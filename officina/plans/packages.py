@@ -11,7 +11,9 @@ from pyspark.sql.window import Window
 from officina.functions.ids import digits_fitting
 from officina.operators import profiling
 from officina.operators import rdf as rdf_ops
+from officina.operators.itemsets import combination_rules
 from officina.operators.relational import filter_equals
+from officina.operators.similarity import similar_texts
 from officina.plans import catalogue, pricelist, rdf, spec, training
 from officina.sources.files import table
 from officina.workspace import materialize
@@ -115,3 +117,16 @@ def missing_class_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     packages = materialize(training.active_current(active_packages(spark, data_dir)))
     return predict_missing_classes(packages, training.route_filtered(training.compositions(spark, data_dir)),
                                    table(spark, data_dir, "products"), training.class_rows(spark, data_dir))
+
+
+def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with different ids but nearly the same name."""
+    return similar_texts(table(spark, data_dir, "products"), "cis", "product", 0.8)
+
+
+def substance_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active substances that products often combine, with their rules."""
+    active = training.compositions(spark, data_dir).where(F.col("nature") == spec.ACTIVE_SUBSTANCE)
+    baskets = active.groupBy("cis").agg(F.collect_set("codeSub").alias("codes"))
+    return combination_rules(materialize(baskets), "codes", 2, 0.001).select(
+        F.array_join("antecedent", ",").alias("antecedent"), "consequent", F.col("baskets").alias("products"), "support", "confidence", "lift")

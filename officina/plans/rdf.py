@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from officina.functions.dates import parse_date
 from officina.operators import rdf
+from officina.operators.graphs import SIDE, graph_difference
 from officina.plans import spec
 from officina.workspace import run_dir
 from officina.sources.files import table, write_parquet
@@ -143,3 +144,11 @@ def package_substances(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("in_compositions", F.lit(True))
     return pairs.join(listed, ["cip13", "codeSub"], "left").select(
         "cip13", "codeSub", F.coalesce("in_compositions", F.lit(False)).alias("in_compositions"))
+
+
+def conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements that only the RDF/XML documents or only the N-Triples dump
+    holds, whatever their blank nodes are called."""
+    sides = {"rdfxml": rdfxml_statements(spark, data_dir), "ntriples": statements(spark, data_dir)}
+    documents, dump = [rows.withColumn(SIDE, F.lit(side)) for side, rows in sides.items()]
+    return graph_difference(documents.union(dump))
