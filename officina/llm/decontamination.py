@@ -39,17 +39,19 @@ def template_words(text: Column) -> Column:
     return T.words(F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}{NAME}-{START}\x20\x09-\x0D]+", ""))
 
 
-def windows(rows: DataFrame, key: str) -> DataFrame:
-    """One row per template window: ``key``, its position ``at``, the hash
-    ``h``, and all slots of the text (position, value and whether it is only
-    perhaps a name). Windows with such words have a second row, ``loose``, in
-    which these are placeholders as well."""
-    def is_slot(x: Column) -> Column:
-        return (x >= NAME) & (x < END)
+def is_slot(x: Column) -> Column:
+    return (x >= NAME) & (x < END)
 
-    def is_start(x: Column) -> Column:
-        return (x >= START) & (x < END)
 
+def is_start(x: Column) -> Column:
+    return (x >= START) & (x < END)
+
+
+def windows(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per template window: ``keys``, the text's number of words ``n``,
+    the window's position ``at`` and its hash ``h``. Windows with words that
+    may be names have a second row, ``loose``, in which these are placeholders
+    as well."""
     def template(w: Column, start: Callable[[Column], Column]) -> Column:
         return T.window_hashes(F.transform(w, lambda x: F.when(is_start(x), start(x)).when(is_slot(x), F.substring(x, 1, 1)).otherwise(x)), WIDTH)
 
@@ -58,17 +60,19 @@ def windows(rows: DataFrame, key: str) -> DataFrame:
         loose = F.zip_with(plain, template(w, lambda x: F.lit(NAME)), lambda a, b: F.when(a != b, b))
         return F.when(F.exists(w, is_start), F.concat(plain, loose)).otherwise(plain)
 
-    def slot(x: Column, i: Column) -> Column:
-        return F.struct(i.alias("i"), F.when(is_start(x), F.concat(F.lit(NAME), F.substring(x, 2, 1_000_000_000))).otherwise(x).alias("x"), is_start(x).alias("start"))
-
-    prepared = rows.select(key, T.bound(template_words(T.text_or_empty("text")), lambda w: F.struct(
-        F.size(w).alias("n"),
-        F.filter(F.transform(w, lambda x, i: F.when(is_slot(x), slot(x, i))), lambda s: s.isNotNull()).alias("slots"),
-        hashes(w).alias("hs"))).alias("t"))
+    prepared = rows.select(*keys, T.bound(template_words(T.text_or_empty("text")), lambda w: F.struct(F.size(w).alias("n"), hashes(w).alias("hs"))).alias("t"))
     # The second rows follow the first ones; they are null where they would be the same.
     count = F.greatest(F.col("n") - WIDTH + 1, F.lit(1))
-    return prepared.select(key, "t.n", "t.slots", F.posexplode("t.hs").alias("place", "h")).where("h is not null").select(
-        key, "n", "slots", (F.col("place") % count).alias("at"), (F.col("place") >= count).alias("loose"), "h")
+    return prepared.select(*keys, "t.n", F.posexplode("t.hs").alias("place", "h")).where("h is not null").select(
+        *keys, "n", (F.col("place") % count).alias("at"), (F.col("place") >= count).alias("loose"), "h")
+
+
+def slots(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per value in a template's slot: ``keys``, its position ``i``, the
+    value ``x`` and whether it ``may`` only be a name."""
+    words = rows.select(*keys, F.posexplode(template_words(T.text_or_empty("text"))).alias("i", "x"))
+    value = F.when(is_start(F.col("x")), F.concat(F.lit(NAME), F.substring("x", 2, 1_000_000_000))).otherwise(F.col("x"))
+    return words.where(is_slot(F.col("x"))).select(*keys, "i", value.alias("x"), is_start(F.col("x")).alias("may"))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -80,33 +84,38 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts match nothing; repeated rows count once; other
     columns are ignored.
     """
-    items = windows(benchmark, "item_id").select(
-        "item_id", "n", F.col("slots").alias("item_slots"), F.col("at").alias("item_at"), F.col("loose").alias("item_loose"), "h")
-    hits = windows(documents, "doc_id").drop("n").join(items, "h")
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    of_items = windows(benchmark, "item_id").select("item_id", "n", F.col("at").alias("item_at"), F.col("loose").alias("item_loose"), "h")
+    hits = windows(documents, "doc_id", "text_id").drop("n").join(of_items, "h").drop("h").withColumn("shift", F.col("at") - F.col("item_at")).distinct().checkpoint()
+    line = ["doc_id", "text_id", "item_id", "shift"]
 
-    def inside(slots: str, at: str, loose: str) -> Column:
-        return F.transform(F.filter(slots, lambda s: (s["i"] >= F.col(at)) & (s["i"] < F.col(at) + WIDTH) & (F.col(loose) | ~s["start"])), lambda s: s["x"])
+    # Values are needed only for texts with matching windows. Each word of a window meets the value at the same place.
+    found = documents.join(hits.select("doc_id", "text_id").distinct(), ["doc_id", "text_id"], "left_semi").dropDuplicates(["doc_id", "text_id"])
+    places = hits.select(*line, "loose", "item_loose", F.explode(F.sequence("at", F.col("at") + WIDTH - 1)).alias("i")).distinct().withColumn("item_i", F.col("i") - F.col("shift"))
+    item_slots = slots(benchmark, "item_id").select("item_id", F.col("i").alias("item_i"), F.col("x").alias("a"), F.col("may").alias("item_may"))
+    pairs = places.join(item_slots, ["item_id", "item_i"]).where("item_loose or not item_may").join(slots(found, "doc_id", "text_id"), ["doc_id", "text_id", "i"]).where("loose or not may")
 
-    # Equal templates have their slots at equal places, so they pair up in order.
-    pairs = F.zip_with(inside("item_slots", "item_at", "item_loose"), inside("slots", "at", "loose"), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    loose = F.col("loose") | F.col("item_loose")
+    sure = ~(F.col("loose") | F.col("item_loose"))
 
-    def line(keep: Column) -> Column:
-        return F.struct(F.collect_set(F.when(keep, F.col("item_at"))).alias("starts"), F.array_distinct(F.flatten(F.collect_set(F.when(keep, F.col("pairs"))))).alias("pairs"))
+    def sets(value: Column | str, name: str) -> list[Column]:
+        return [F.collect_set(value).alias(f"all_{name}"), F.collect_set(F.when(sure, value)).alias(f"sure_{name}")]
 
-    lines = hits.select("doc_id", "item_id", "n", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs"), loose.alias("loose")).groupBy(
-        "doc_id", "item_id", "n", "shift").agg(line(F.lit(True)).alias("all"), line(~F.col("loose")).alias("sure"))
+    pair = F.struct("a", F.col("x").alias("b"))
+    lines = hits.groupBy(*line, "n").agg(*sets(F.col("item_at"), "starts")).join(pairs.groupBy(*line).agg(*sets(pair, "pairs")), line, "left")
 
     def consistent(pairs: Column) -> Column:
-        return (F.size(F.array_distinct(pairs["a"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["b"])) == F.size(pairs))
+        return pairs.isNull() | (F.size(F.array_distinct(pairs["a"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["b"])) == F.size(pairs))
+
+    def kept(name: str) -> Column:
+        return F.struct(F.col(f"{name}_starts").alias("starts"), F.col(f"{name}_pairs").alias("pairs"))
 
     # Words that only may be names count where they fit the other values; else the line stands without them.
-    fitting = lines.select("doc_id", "item_id", "n", F.when(consistent(F.col("all.pairs")), F.col("all")).when(consistent(F.col("sure.pairs")), F.col("sure")).alias("line"))
-    places = F.flatten(F.transform("line.starts", lambda s: F.sequence(s, F.least(s + WIDTH, F.col("n")) - 1)))
-    changed = F.exists("line.pairs", lambda p: p["a"] != p["b"])
-    found = fitting.select("doc_id", "item_id", "n", F.explode(F.array_distinct(places)).alias("place"), changed.alias("changed")).groupBy(
+    fitting = lines.select("doc_id", "item_id", "n", F.when(consistent(F.col("all_pairs")), kept("all")).when(consistent(F.col("sure_pairs")), kept("sure")).alias("line"))
+    covered = F.flatten(F.transform("line.starts", lambda s: F.sequence(s, F.least(s + WIDTH, F.col("n")) - 1)))
+    changed = F.coalesce(F.exists("line.pairs", lambda p: p["a"] != p["b"]), F.lit(False))
+    counted = fitting.select("doc_id", "item_id", "n", F.explode(F.array_distinct(covered)).alias("place"), changed.alias("changed")).groupBy(
         "doc_id", "item_id", "n").agg(F.count_distinct("place").alias("places"), F.min("changed").alias("changed"))
-    return found.withColumn("covered", F.col("places") / F.col("n")).where(F.col("covered") >= COVERED).groupBy("doc_id", "item_id").agg(
+    return counted.withColumn("covered", F.col("places") / F.col("n")).where(F.col("covered") >= COVERED).groupBy("doc_id", "item_id").agg(
         F.max("covered").alias("covered"), F.min("changed").alias("changed"))
 
 

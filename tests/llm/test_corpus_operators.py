@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -104,6 +105,24 @@ def test_leaks_survive_other_names_at_sentence_starts(spark):
     assert got == {1: (1.0, True), 2: (1.0, True), 3: (1.0, False), 5: (1.0, True)}  # one name for three is another question
 
 
+def test_long_rows_of_numbers_are_compared_quickly(spark):
+    numbers = " ".join(str(i * 7 % 1000) for i in range(100_000))
+    item = "Continue the row: 3 5 8 13 21 34 55 89 144 233 and say why"
+    docs = spark.createDataFrame([(1, numbers), (2, f"{numbers} {item}"), (3, item)], "doc_id long, text string")
+    started = time.monotonic()
+    got = decontamination.leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.covered for r in got if r.covered == 1} == {2: 1.0, 3: 1.0}
+    assert time.monotonic() - started < 240
+
+
+def test_whole_items_are_found_in_a_whole_table(spark, data_dir):
+    texts = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
+    items = [(r.item_id, r.text) for r in spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text").collect() if r.text]
+    want = {(r.doc_id, i) for r in texts for i, text in items if len(words(text)) >= 5 and text in (r.text or "")}
+    got = {(r.doc_id, r.item_id) for r in queries.benchmark_leaks(spark, data_dir).collect() if r.covered == 1 and not r.changed}
+    assert want and want <= got
+
+
 def test_secrets_reach_sensitive_names_through_constants(spark):
     # Made-up credentials.
     text = 'part = "Zx81qPw2Lk"\ndb_secret_key = part + "9s"\nname = "Zx81qPw2LkAb"\ntoken: abcdefgh\nnote: see AKIA0000000000001 ' + "0af" * 12
