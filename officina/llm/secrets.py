@@ -28,9 +28,16 @@ BASE = (
 )
 KINDS = ("assign", "access", "hex", "literal")
 
-TERM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"'+;,(){}\[\]<>=:#]+)"""
-ASSIGNMENT = re.compile(rf"""(?<![\w.$-])(["']?)([A-Za-z_][\w.-]{{0,99}})\1[ \t]*(?::=|=>|=(?!=)|:)[ \t]*({TERM}(?:[ \t]*\+[ \t]*{TERM})*)""")
-ONE_TERM = re.compile(TERM)
+TERM = r"""(?:\"""(?:[^"\\]|\\.|"(?!""))*+\"""|'''(?:[^'\\]|\\.|'(?!''))*+'''|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"'+;,(){}\[\]<>=:#]+)"""
+# A value may be an argument, and a quoted one may stand on the line below its name.
+CALLED = r"(?:[A-Za-z_][\w.]{0,99}\([ \t]*){0,3}"
+SUM = rf"""(?:\\?\r?\n[ \t]*(?=["']))?({CALLED}{TERM}(?:\)*[ \t]*\+[ \t]*{CALLED}{TERM})*)"""
+TYPED = r":[ \t]*[A-Za-z_][\w.]{0,99}(?:[\[<][\w., ]{0,99}[\]>])?[ \t]*=(?![=>])"
+ASSIGNMENT = re.compile(rf"""(?s)(?<![\w.-])(["']?)([A-Za-z_][\w.-]{{0,99}})\1\]?[ \t]*(?:{TYPED}|:=|=>|=(?!=)|:)[ \t]*{SUM}""")
+DEFINITION = re.compile(rf"""(?s)#[ \t]*(define)[ \t]+([A-Za-z_]\w{{0,99}})[ \t]+{SUM}""")
+ONE_TERM = re.compile(rf"(?s){TERM}")
+# Functions that take the name of a value, not the value.
+LOOKUP = re.compile(r"(?i)get|env|read|load|fetch|find|look|input|prompt|vault|param|config|setting")
 
 # Parts of a name and how strongly they say that its value is a secret.
 NAME_WEIGHTS = {
@@ -41,6 +48,7 @@ NAME_WEIGHTS = {
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|-+|\[.*\])$|changeme|example|placeholder|your[_-]|<.*>|\$\{|\{\{|%\(")
 THRESHOLD = 0.5
 SURE_NAME = 0.8  # from this weight on, quoted literals need not look random
+PHRASE_NAME = re.compile(r"(?i)pass|pwd")  # values of other names have no spaces
 SHORTEST = 8
 
 
@@ -80,14 +88,18 @@ def assigned_secrets(text: str) -> set[tuple[int, int]]:
     # A value lists spans and, by reference, the values of constants. None stands for spans that were found.
     constants: dict[str, list] = {}
     found: set[tuple[int, int]] = set()
-    for pair in ASSIGNMENT.finditer(text):
+    for pair in sorted((*ASSIGNMENT.finditer(text), *DEFINITION.finditer(text)), key=lambda m: m.start()):
         value: list = []
+        looked_up = False
         for term in ONE_TERM.finditer(text, *pair.span(3)):
             word, (start, end) = term[0], term.span()
-            if word[0] in "\"'":
-                value.append((start + 1, end - 1))
+            if text[end:end + 1] == "(":
+                looked_up = bool(LOOKUP.search(word))
+            elif word[0] in "\"'":
+                quotes = 3 if len(word) > 5 and word[:3] == word[0] * 3 else 1
+                value += [] if looked_up else [(start + quotes, end - quotes)]
             else:
-                value.append(constants.get(word, (start, end)))
+                value.append(constants.get(word.lstrip("$"), (start, end)))
         constants[pair[2]] = value
         weight = name_weight(pair[2])
         if weight >= THRESHOLD:
@@ -95,7 +107,9 @@ def assigned_secrets(text: str) -> set[tuple[int, int]]:
             quoted = [(a, b) for a, b in spans if text[a - 1] in "\"'"]
             whole, literal = ("".join(text[a:b] for a, b in s) for s in (spans, quoted))
             if not known and weight * randomness(whole) < THRESHOLD:
-                if weight < SURE_NAME or len(literal.strip()) < SHORTEST or PLACEHOLDER.search(whole):
+                phrase = re.search(r"\s", literal.strip()) and not PHRASE_NAME.search(pair[2])
+                if weight < SURE_NAME or len(literal.strip()) < SHORTEST or PLACEHOLDER.search(whole) or phrase:
+                    value[:] = spans  # no longer a chain of references, which the next use would follow again
                     continue
                 spans = quoted
             found.update(s for s in spans if s[1] > s[0])

@@ -147,6 +147,34 @@ def test_sensitive_names_hold_passphrases_and_long_sums():
     assert values(text) == pieces
 
 
+@pytest.mark.parametrize("text", [  # made-up credentials
+    '$smtp_pwd = "{}"', "$config['db_pwd'] = '{}';", 'const dbPwd: string = "{}"', 'smtp_pwd = """{}"""', 'smtp_pwd = f("{}")', '#define DB_PWD "{}"',
+    'smtp_pwd =\n    "{}"', 'db_pwd: Optional[str] = "{}"', '$part = "{}";\n$db_pwd = $part;'])
+def test_assignments_of_many_languages_are_read(text):
+    for value in ("hunter-seven-x", "Zx81qPw2Lk77"):
+        code = "x = 1\n" + text.format(value) + "\ny = 2\n"
+        assert [code[v:e] for _, _, e, v in secrets.secrets_in(code)] == [value]
+
+
+def test_prose_and_lookups_are_no_secrets():
+    text = 'Token: "The Lord of the Rings"\nThe secret: "we are many people here"\ndb_pwd = os.getenv("DATABASE_PWD_MAIN")\nsmtp_pwd = read_from("mail/smtp/main")\nHe said: "wait".'
+    assert secrets.secrets_in(text) == []
+    started = time.monotonic()
+    for part in ('pwd = "', "pwd = \"\"\"", "a: b ", "pwd = f(", "x+", "#define A "):
+        secrets.secrets_in(part * 30_000)
+    assert time.monotonic() - started < 60
+
+
+def test_secrets_of_a_whole_table(spark, data_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()}
+    kinds = {"assign": (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
+             "access": ("(AKIA[A-Z0-9]+)", 16), "hex": ("([0-9a-f]+)", 32)}
+    for r in queries.secret_spans(spark, data_dir).collect():
+        want = sorted(((m.start(), i, f"{k}:{m.start()}:{m.end()}") for i, (k, (p, least)) in enumerate(kinds.items()) for m in re.finditer(p, texts[r.doc_id]) if len(m[1]) >= least))
+        assert r.base_sha256 == hashlib.sha256(",".join(w[2] for w in want).encode()).hexdigest()
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(w[1] == i for w in want) for i in range(3))
+
+
 def test_secret_digest_has_code_point_spans(spark, tmp_path):
     text = "é token=abcdefgh"  # made up
     spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
