@@ -18,13 +18,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|$)|<![^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
+# Parts that hold no text of the page; without an end they reach to the end of the page.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+DECLARATION = re.compile(r"<![^>]*>")
+# A quote counts only where it begins a value, as in HTML.
+TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|(?!["'])))*+)>""")
+ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.I)
+TAG_TO_BRACKET = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^>]*)>")
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 SIDE = set("nav footer aside form button select dialog menu head".split())
 SIDE_WORDS = set("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal nav navbar "
                  "navigation newsletter notice pager pagination popup promo promoted recommended related replies reply search share sharing sidebar social sponsor sponsored subscribe widget".split())
+# What may stand beside such a word in a name, as in "comment-list". Other names, such as "share-price", say something else.
+LAYOUT_WORDS = set("area article articles bar block bottom box button buttons container form inner item items left link links list main page post posts primary "
+                   "right secondary section site slot stories thread top unit user wrapper".split())
 ARTICLE = ("article", "main")
 # Elements whose closing tag may be left out, and the opening tags that end them then.
 ENDED_BY = {
@@ -56,18 +65,51 @@ def ends(side: str, opened: list[str], name: str, closing: bool) -> bool:
     return False
 
 
+def tokens(page: str) -> Iterator[tuple[str, bool, str]]:
+    """Name, whether it is a closing tag, and attributes of each tag; for text
+    an empty name and the text. Every part of the page is read once: after a
+    quote without an end, tags end at their first bracket."""
+    at, last_bracket, tag_pattern = 0, page.rfind(">"), TAG
+    while at < len(page):
+        start = page.find("<", at)
+        if start != at:
+            yield "", False, page[at:start] if start > 0 else page[at:]
+        if start < 0:
+            return
+        if part := HIDDEN.match(page, start):
+            at = part.end()
+            continue
+        if start > last_bracket:
+            yield "", False, page[start:]
+            return
+        tag = tag_pattern.match(page, start)
+        if not tag and TAG_TO_BRACKET.match(page, start):
+            tag_pattern = TAG_TO_BRACKET
+            tag = tag_pattern.match(page, start)
+        if tag:
+            yield tag[2].lower(), tag[1] == "/", tag[3]
+            at = tag.end()
+        elif part := DECLARATION.match(page, start):
+            at = part.end()
+        else:
+            yield "", False, "<"
+            at = start + 1
+
+
+def is_side_name(name: str) -> bool:
+    parts = {p for p in re.split("[^a-z]+", name.lower()) if p}
+    return bool(parts & SIDE_WORDS) and parts <= SIDE_WORDS | LAYOUT_WORDS
+
+
 def pieces(page: str) -> Iterator[tuple[str, bool, bool, str | None]]:
     """The page in order: element name, whether it is side matter, whether it
     is inside a marked article, and a text or (for a tag) None."""
     side, depth, inside, block = "", 0, 0, "body"
     opened: list[str] = []
-    for m in TOKEN.finditer(page):
-        name = (m[3] or "").lower()
+    for name, closing, content in tokens(page):
         if not name:
-            if not m[0].startswith("<") or m[0] == "<":
-                yield block, bool(side), inside > 0, m[0]
+            yield block, bool(side), inside > 0, content
             continue
-        closing = m[2] == "/"
         if name in ARTICLE:
             inside = max(0, inside + (-1 if closing else 1))
             if not (side and inside > 1):  # side matter that was never closed ends here
@@ -85,8 +127,8 @@ def pieces(page: str) -> Iterator[tuple[str, bool, bool, str | None]]:
                 side = ""
             continue
         if not closing and name not in VOID:
-            marks = {w for v in re.findall(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", m[4], re.I) for w in re.split("[^a-z]+", v.lower())}
-            if name in SIDE or marks & SIDE_WORDS or (not inside and (name == "header" or marks & {"header", "masthead"})):
+            marks = {w for v in ATTRIBUTE.findall(content) for w in "".join(v).split()}
+            if name in SIDE or any(map(is_side_name, marks)) or (not inside and (name == "header" or marks & {"header", "masthead"})):
                 if name not in ("body", "html", *ARTICLE):
                     side, depth, opened = name, 1, []
         if name not in INLINE and name != "br":
@@ -94,43 +136,61 @@ def pieces(page: str) -> Iterator[tuple[str, bool, bool, str | None]]:
         yield name, bool(side), inside > 0, None
 
 
-def kind(name: str, side: bool) -> str:
-    return "side" if side else name if name in BLOCKS or name in INLINE else "other"
+def kind(name: str) -> str:
+    return name if name in BLOCKS or name in INLINE or name in SIDE else "other"
 
 
 def learn_weights(pages: DataFrame) -> dict[tuple[str, bool], float]:
     """Weights of words in, and tags of, each kind of element. There are as
-    many as kinds of elements in HTML, whatever the number of pages."""
+    many as kinds of elements in HTML, whatever the number of pages. Side
+    matter within an article says nothing about either side."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter = Counter()
             for page in batch.column(0):
                 if re.search("<(?:article|main)[ >]", page.as_py() or "", re.I):
                     for name, side, inside, text in pieces(page.as_py()):
-                        found[kind(name, side), text is not None, inside] += len(text.split()) if text else text is None
+                        if not (side and inside):
+                            found[kind(name), text is not None, inside] += len(text.split()) if text else text is None
             keys = list(found)
             yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in keys], t) for i, t in enumerate((pa.string(), pa.bool_(), pa.bool_()))] + [pa.array(list(found.values()), pa.int64())], ["kind", "word", "inside", "n"])
 
     rows = pages.select("html").mapInArrow(run, "kind string, word boolean, inside boolean, n long").groupBy("kind", "word").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("within"), F.sum("n").alias("all")).collect()
     share = {(r["kind"], r["word"]): (r["within"] + 0.5) / (r["all"] + 0.5) for r in rows}
-    return {k: max(LEAST_WORD, s) if k[1] else -max(LEAST_TAG, 10 * (1 - s)) for k, s in share.items() if k[0] != "side"}
+    return {k: max(LEAST_WORD, s) if k[1] else -max(LEAST_TAG, 10 * (1 - s)) for k, s in share.items()}
 
 
-def main_text(page: str | None, weights: dict[tuple[str, bool], float]) -> str:
-    items = list(pieces(page or ""))
+def best_region(items: list[tuple[str, bool, bool, str | None]], weights: dict[tuple[str, bool], float]) -> slice:
+    """The run of pieces with the highest sum, up to the ends of its blocks. On
+    pages that mark their article, words outside count nothing."""
+    marked = any(inside for _, _, inside, _ in items)
     best, total, start, span = 0.0, 0.0, 0, (0, 0)
-    for i, (name, side, _, text) in enumerate(items):
+    for i, (name, side, inside, text) in enumerate(items):
         if total <= 0:
             total, start = 0.0, i
         if text is None:
-            total += -LEAST_TAG if side or name in INLINE or name == "br" else weights.get((kind(name, side), False), -0.5)
+            total += -LEAST_TAG if side or inside else weights.get((kind(name), False), -0.5)
         elif not side:
-            total += weights.get((kind(name, side), True), 1.0) * len(text.split())
+            total += len(text.split()) * (inside if marked else weights.get((kind(name), True), 1.0))
         if total > best:
             best, span = total, (start, i + 1)
+
+    def in_block(i: int) -> bool:
+        return items[i][3] is not None or items[i][0] in INLINE
+
+    first, last = span
+    while best and first > 0 and in_block(first) and in_block(first - 1):
+        first -= 1
+    while best and last < len(items) and in_block(last):
+        last += 1
+    return slice(first, last)
+
+
+def main_text(page: str | None, weights: dict[tuple[str, bool], float]) -> str:
+    items = list(pieces(page or ""))
     blocks, block = [], []
-    for name, side, _, text in items[slice(*span)]:
+    for name, side, _, text in items[best_region(items, weights)]:
         if text is not None:
             block += [] if side else [text]
         elif name == "br":

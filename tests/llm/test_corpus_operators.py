@@ -217,6 +217,34 @@ def test_main_text_leaves_side_matter_out(spark):
     assert got == {1: "Tea & cake\nFirst para\nSecond line", 2: "", 3: "", 4: "just text"}
 
 
+MENU = '<div class="c1"><ul><li><a href="/">Home</a></li><li><a href="/a">About us</a></li><li><a href="/b">Contact</a></li></ul></div>'
+STORY = "<div class=c2><h2>A quiet day</h2><p>Nothing much happened today in the old town by the sea.</p><p>People went home early, as <a href=x>we said</a>.</p></div>"
+
+
+def test_the_scan_finds_articles_without_telling_names(spark, monkeypatch):
+    marked = "<body><nav><ul>" + "<li><a>Start</a></li>" * 5 + "</ul></nav><div>Short words here</div><article><h2>One</h2><p>Two three four five.</p></article><footer>By us</footer></body>"
+    weights = main_text.learn_weights(spark.createDataFrame([(marked,)] * 20, "html string"))
+    page = f"<html><body>{MENU}{STORY}{MENU}</body></html>"
+    story = "A quiet day\nNothing much happened today in the old town by the sea.\nPeople went home early, as we said."
+    assert main_text.main_text(page, weights) == story
+    monkeypatch.setattr(main_text, "best_region", lambda items, weights: slice(None))
+    assert main_text.main_text(page, weights) != story
+
+
+def test_quotes_and_names_that_only_look_like_side_matter():
+    def text(page):
+        return main_text.main_text(page, {})
+
+    assert text("<article><p title=don't>First text here. It's fine.</p><p title='a > b'>Second</p></article>") == "First text here. It's fine.\nSecond"
+    assert text('<article><section class="share-price">Shares rose.</section><div class="share-buttons">Share</div></article>') == "Shares rose."
+    assert text('<article><p>a < b and <3</p><p>end</article>') == "a < b and <3\nend"
+    started = time.monotonic()
+    for part in ("<a ", '<a b="', "<!", "</", "<!--", "<script ", "<p class='x"):
+        text(part * (1_000_000 // len(part)))
+        text(part * (1_000_000 // len(part)) + ">")
+    assert time.monotonic() - started < 60
+
+
 def test_side_matter_ends_without_a_closing_tag():
     def shown(page):
         return " ".join("".join(t for _, side, _, t in main_text.pieces(page) if t and not side).split())
