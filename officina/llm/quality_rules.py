@@ -27,6 +27,7 @@ FEATURES = {
     "shout_share": "n_marks / greatest(n_words, 1)",
     "duplicate_lines": "n_dup_lines / greatest(n_lines, 1)",
     "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "echo_share": "n_echoes / greatest(n_words, 1)",
     "word_length": "word_chars / greatest(n_words, 1)",
 }
 
@@ -67,12 +68,14 @@ def repeated_words(words: Column) -> Column:
 
 def text_statistics(documents: DataFrame) -> DataFrame:
     """Adds counts over the whole text: words, their characters, symbols,
-    upper-case letters, exclamation marks, lines, repeated lines and
-    words in repeated runs. A null text counts as empty."""
+    upper-case letters, exclamation marks, lines, repeated lines, words in
+    repeated runs, and words equal to the one before. A null text counts as
+    empty."""
     text = T.text_or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(T.SPACES)) != "")
-    counts = ["n_words", "word_chars", "n_symbols", "n_upper", "n_marks", "n_lines", "n_dup_lines", "n_repeat_words"]
-    by_words = T.bound(T.words(text), lambda w: F.struct(F.size(w).alias("n_words"), repeated_words(w).alias("n_repeat_words")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_upper", "n_marks", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes"]
+    by_words = T.bound(T.words(text), lambda w: F.struct(F.size(w).alias("n_words"), repeated_words(w).alias("n_repeat_words"),
+                                                             F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))).alias("n_echoes")))
     by_lines = T.bound(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     measured = documents.drop(*counts).withColumns({
         "_w": by_words,
@@ -83,7 +86,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "n_marks": T.n_matches(text, "!"),
     })
     return measured.withColumns({
-        **{c: F.col(f"_w.{c}").cast("long") for c in ("n_words", "n_repeat_words")},
+        **{c: F.col(f"_w.{c}").cast("long") for c in ("n_words", "n_repeat_words", "n_echoes")},
         **{c: F.col(f"_l.{c}").cast("long") for c in ("n_lines", "n_dup_lines")},
     }).drop("_w", "_l")
 

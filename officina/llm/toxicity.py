@@ -35,6 +35,13 @@ FAR = 64  # powers of the background matrix beyond this one no longer differ
 Hit = tuple[int, int]  # position of the word and its form
 
 
+def lower_words(text: str) -> list[str]:
+    """The lower-case words, as many as ``text`` has. Some capitals become two
+    characters, which would part a word if the whole text were lower-cased."""
+    lower = text.lower()
+    return WORD.findall(lower) if len(lower) == len(text) else [w.lower() for w in WORD.findall(text)]
+
+
 def forms(word: str) -> Iterator[str]:
     """The whole word, then its beginnings, longest first. Only beginnings
     have a least length."""
@@ -63,7 +70,7 @@ class ToxicField:
 
     def hits(self, text: str) -> list[Hit]:
         found = []
-        for i, word in enumerate(WORD.findall(text.lower())):
+        for i, word in enumerate(lower_words(text)):
             if (word + "$")[:SHORTEST] in self.heads:
                 form = next((f for f in forms(word) if f in self.ids), None)
                 if form:

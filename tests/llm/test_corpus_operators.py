@@ -35,11 +35,18 @@ def test_statistics_match_a_plain_count(docs):
         seen = Counter(tuple(ws[i:i + 8]) for i in range(len(ws) - 7))
         return len({j for i in range(len(ws) - 7) if seen[tuple(ws[i:i + 8])] > 1 for j in range(i, i + 8)})
 
-    got = quality_rules.text_statistics(docs).select("doc_id", "text", "n_words", "word_chars", "n_repeat_words").collect()
-    assert len(got) == len(ROWS)
+    def repeated_lines(text):
+        lines = [line for line in (text or "").split("\n") if words(line)]
+        return len(lines) - len(set(lines))
+
+    docs = docs.unionByName(docs.limit(0).sparkSession.createDataFrame([(9, "a b\na b\n \n \n# $5 a a a <b>", None, "x"), (10, "x " * 20, None, "x")], docs.schema))
+    got = quality_rules.text_statistics(docs).select("*", quality_rules.base_failed().alias("failed")).collect()
+    assert len(got) == len(ROWS) + 2
     for r in got:
         ws = words(r.text)
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(ws), sum(map(len, ws)), repeated(ws))
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall("[#*$%&|<>]", r.text or "")), repeated_lines(r.text))
+        assert r.n_echoes == sum(a == b for a, b in zip(ws, ws[1:])) and r.failed == (len(ws) < 20 or 100 * repeated(ws) > 30 * len(ws))
 
 
 def test_rules_find_the_marked_documents(spark):
@@ -301,6 +308,12 @@ def test_toxic_words_are_learned_and_located(spark):
     assert {r.text[s.start:s.end] for r in got for s in r.j.spans} == {"vile", "creature"}
 
 
+def test_toxic_words_are_located_behind_long_capitals():
+    field = toxicity.ToxicField({"vile$": 0}, np.array([9.0]))
+    text = "In İstanbul you vile man said so"
+    assert [toxicity.WORD.findall(text)[i] for i, _ in field.hits(text)] == ["vile"]
+
+
 def test_short_toxic_words_are_found(spark):
     rows = [(i, f"some plain words number{i} " + ("you zog" if i % 4 == 0 else "you kind person"), int(i % 4 == 0)) for i in range(400)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
