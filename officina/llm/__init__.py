@@ -1,7 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
 Functions of this package travel to the executors with each job, so the
-executors need numpy, pyarrow and xxhash, but not this package.
+executors need numpy, pyarrow, xxhash and pyahocorasick, but not this package.
 """
 
 import sys
