@@ -9,7 +9,7 @@ seeded order until a pattern's words are reached.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Hashable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,6 +45,7 @@ def route(patterns: dict[tuple, int], quotas: dict[Hashable, int], max_repeats:
     flow: dict[tuple, dict[Hashable, int]] = {p: {} for p in patterns}
     users: dict[Hashable, set[tuple]] = {s: set() for s in quotas}
     open_quota = dict(quotas)
+    closed: set[Hashable] = set()  # sources from which no words can reach a quota with room any more
 
     def augment(start: tuple, spare: int) -> int:
         """Moves up to ``spare`` words from ``start`` to a source with room,
@@ -54,7 +55,7 @@ def route(patterns: dict[tuple, int], quotas: dict[Hashable, int], max_repeats:
         while queue:
             pattern = queue.popleft()
             for source in pattern:
-                if source in came:
+                if source in came or source in closed:
                     continue
                 came[source] = pattern
                 if open_quota[source] > 0:
@@ -79,6 +80,7 @@ def route(patterns: dict[tuple, int], quotas: dict[Hashable, int], max_repeats:
                     seen.add(other)
                     moved_from[other] = source
                     queue.append(other)
+        closed.update(came)
         return 0
 
     for _ in range(max_repeats):
@@ -118,8 +120,10 @@ def mix(documents: DataFrame, sources: Column, size: Column, weigh: Callable[[li
         raise ValueError(f"documents lie in more than {MAX_PATTERNS} different sets of sources")
     members = {r["_in"]: tuple(r["sources"]) for r in patterns}
     words = {members[r["_in"]]: r["size"] for r in sorted(patterns, key=lambda r: r["_in"])}
-    names = sorted({s for p in words for s in p}, key=lambda s: (s is None, s or ""))
-    sizes = {s: sum(n for p, n in words.items() if s in p) for s in names}
+    sizes: Counter = Counter()
+    for pattern, n in words.items():
+        sizes.update(dict.fromkeys(pattern, n))
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = fair_targets(sizes, weigh(names), share * sum(words.values()), max_repeats)
     taken = route(words, {s: round(t) for s, t in targets.items()}, max_repeats)
 
