@@ -64,17 +64,19 @@ def _encode(keys: DataFrame, number: int, probes: int, words: int) -> Level:
 
 def build_cascade(listed_keys: DataFrame, universe: DataFrame) -> list[Level]:
     """The cascade for ``listed_keys`` over all keys of ``universe``; both
-    hold hashes in ``key``. Without listed keys it is empty and lists nothing."""
+    hold hashes in ``key``, the universe each only once. It is read twice, so
+    it should be stored. Without listed keys the cascade is empty and lists
+    nothing."""
     def held(keys: DataFrame, number: int, level: Level) -> DataFrame:
         test = F.arrow_udf(lambda k: pa.array(holds(k.to_numpy(zero_copy_only=False).view(np.uint64), number, level)), "boolean")
         return keys.where(test("key")).checkpoint()
 
     inside = listed_keys.select("key").distinct().checkpoint()
-    outside = universe.select("key").distinct().join(inside, "key", "left_anti").checkpoint()
+    outside = universe.select("key").join(inside, "key", "left_anti")
     cascade: list[Level] = []
     while n := inside.count():
         # The first level lets through about as many other keys as there are listed ones; later ones half.
-        rate = 0.5 if cascade else min(0.5, n / max(outside.count(), 1))
+        rate = 0.5 if cascade else min(0.5, n / max(universe.count(), 1))
         probes = max(1, math.ceil(-math.log2(rate)))
         cascade.append(_encode(inside, len(cascade), probes, n * probes * 3 // 128 + 1))
         inside, outside = held(outside, len(cascade) - 1, cascade[-1]), inside
@@ -108,7 +110,7 @@ def judge(pages: DataFrame, rules: dict[str, str], blocked_domains: list[str]) -
     starts = F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths], F.lit(""))
     keys = F.flatten(F.transform(domains, lambda d: F.transform(F.filter(starts, lambda s: s.isNotNull()), lambda s: F.concat(d, s))))
     keyed = located.withColumn("_keys", F.transform(keys, lambda k: F.struct(k.alias("name"), F.xxhash64(k).alias("key"))))
-    universe = keyed.select(F.explode("_keys.key").alias("key"))
+    universe = keyed.select(F.explode("_keys.key").alias("key")).distinct().checkpoint()
 
     def cascade(names: list[str]) -> list[Level]:
         given = pages.sparkSession.createDataFrame([(n,) for n in names], "name string")
