@@ -54,6 +54,7 @@ def forms(word: str) -> Iterator[str]:
 class ToxicField:
     ids: dict[str, int]
     weights: np.ndarray
+    # Where training starts from:
     stay: float = 0.2     # chance that a toxic token follows a toxic one
     enter: float = 0.005  # and that one follows a clean one
     plain: float = 0.05   # potential of a toxic token without a weighted form
@@ -61,12 +62,16 @@ class ToxicField:
 
     def __post_init__(self) -> None:
         self.heads = {f[:SHORTEST] for f in self.ids}
-        self.step = np.array([[1 - self.enter, self.enter], [1 - self.stay, self.stay]])
+        self.link(self.stay, self.enter, self.plain)
+
+    def link(self, stay: float, enter: float, plain: float) -> None:
+        """Sets what neighbouring tokens have to do with each other."""
+        self.stay, self.enter, self.plain = stay, enter, plain
+        self.step = np.array([[1 - enter, enter], [1 - stay, stay]])
         power, self.gaps = np.eye(2), []
         for _ in range(FAR + 1):
             self.gaps.append((power @ self.step).tolist())
-            power = power @ self.step @ np.diag([1.0, self.plain])
-            power /= power.max()
+            power = power @ self.step @ np.diag([1.0, plain])
 
     def hits(self, text: str) -> list[Hit]:
         found = []
@@ -118,15 +123,52 @@ class Examples:
         widths = np.bincount(nth)
         self.steps = [(int(w), slice(int(e - w), int(e))) for w, e in zip(widths, np.cumsum(widths))]
 
-    def marginals(self, field: ToxicField) -> np.ndarray:
-        """The same chances as ``ToxicField.marginals``, for all documents."""
-        moves = np.array(field.gaps)
-        potentials = np.ones((len(self.forms), 2))
-        potentials[:, 1] = np.exp(np.clip(field.weights[self.forms], -30, 30))
-        forward, state = np.empty_like(potentials), np.tile([1.0, 0.0], (self.documents, 1))
+    def fit_links(self, field: ToxicField, toxic: np.ndarray) -> None:
+        """Moves the field's links by gradient ascent on the likelihood of the
+        labels: ``toxic`` hits, and clean words between all hits."""
+        before, state = np.zeros(len(toxic), int), np.zeros(self.documents, int)
+        for n, step in self.steps:
+            before[step] = state[:n]
+            state[:n] = toxic[step]
+        # The labelled way over a gap: clean words, if there are any.
+        ways, taken = np.unique(np.column_stack([self.gaps, before, toxic]), axis=0, return_counts=True)
+        gaps, first, last = ways.T
+        between = gaps > 0
+
+        def likelihood(links: np.ndarray) -> float:
+            field.link(*(1 / (1 + np.exp(-links))))
+            log = np.log(field.step)
+            labelled = np.where(between, log[first, 0] + (gaps - 1) * log[0, 0] + log[0, last], log[first, last])
+            return taken @ labelled - self.log_total(field) - 0.05 * links @ links
+
+        odds = np.array([field.stay, field.enter, field.plain])
+        links, squares, width = np.log(odds / (1 - odds)), np.full(3, 1e-6), 1e-3
+        for _ in range(10):
+            slope = np.array([likelihood(links + d) - likelihood(links - d) for d in width * np.eye(3)]) / (2 * width)
+            squares += slope ** 2
+            links = links + slope / np.sqrt(squares)
+        likelihood(links)
+
+    def log_total(self, field: ToxicField) -> float:
+        """The logarithm of the sum over all labellings of all documents."""
+        return self._forward(field)[1]
+
+    def _potentials(self, field: ToxicField) -> np.ndarray:
+        return np.column_stack([np.ones(len(self.forms)), np.exp(np.clip(field.weights[self.forms], -30, 30))])
+
+    def _forward(self, field: ToxicField) -> tuple[np.ndarray, float]:
+        moves, potentials = np.array(field.gaps), self._potentials(field)
+        forward, state, total = np.empty_like(potentials), np.tile([1.0, 0.0], (self.documents, 1)), 0.0
         for n, step in self.steps:
             reached = np.einsum("ni,nij->nj", state[:n], moves[self.gaps[step]]) * potentials[step]
-            state[:n] = forward[step] = reached / reached.sum(1, keepdims=True)
+            sums = reached.sum(1, keepdims=True)
+            state[:n] = forward[step] = reached / sums
+            total += float(np.log(sums).sum())
+        return forward, total
+
+    def marginals(self, field: ToxicField) -> np.ndarray:
+        """The same chances as ``ToxicField.marginals``, for all documents."""
+        moves, potentials, (forward, _) = np.array(field.gaps), self._potentials(field), self._forward(field)
         chances, state = np.empty(len(self.forms)), np.ones((self.documents, 2))
         for n, step in reversed(self.steps):
             both = forward[step] * state[:n]
@@ -148,7 +190,7 @@ def _form_counts(sample: DataFrame) -> DataFrame:
         for batch in batches:
             found: dict[bool, Counter] = {True: Counter(), False: Counter()}
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                found[toxic].update({f for w in set(WORD.findall((text or "").lower())) for f in forms(w)})
+                found[toxic].update({f for w in set(lower_words(text or "")) for f in forms(w)})
             for toxic, counts in found.items():
                 yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([toxic] * len(counts)), pa.array(list(counts.values()), pa.int64())], ["form", "toxic", "n"])
 
@@ -186,6 +228,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Toxi
         slope = np.bincount(examples.forms, expected - examples.marginals(field), len(rows)) - 0.1 * field.weights
         squares += slope ** 2
         field.weights = field.weights + slope / np.sqrt(squares)
+    examples.fit_links(field, expected.astype(int))
     x, y = examples.evidence(examples.marginals(field)), marked.astype(float)
     scale = np.zeros(3)
     for _ in range(25):  # logistic regression by Newton's method

@@ -215,6 +215,35 @@ def test_flow_moves_words_between_overlapping_sources():
     assert mixing.route({("a", "b"): 5, ("a",): 5}, {"a": 5, "b": 5}, 2) == {("a", "b"): 5, ("a",): 5}
 
 
+def test_targets_are_shared_by_weight(spark, docs):
+    rows = docs.union(spark.range(100, 400).selectExpr("id", "repeat('w ', int(id % 50))", "concat('s', id * id % 7)", "'x'"))
+    mixed = queries.mixed(rows).collect()
+    sizes = Counter()
+    for r in mixed:
+        assert r.size == len(words(r.text))
+        sizes[r.source] += r.size
+    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    # The level at which targets of weight times level, cut at twice the size, add up to 150 % of all words.
+    low, high = 0.0, 1e6
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(2 * sizes[s], level * w) for s, w in weights.items()) < 1.5 * sizes.total() else (low, level)
+    for r in mixed:
+        assert r.source_size == sizes[r.source] and abs(r.target - min(2 * sizes[r.source], level * weights[r.source])) < 1e-3
+
+
+def test_many_sources_are_planned_quickly():
+    started = time.monotonic()
+    sizes = {i: 10 + i % 7 for i in range(100_000)}
+    targets = mixing.fair_targets(sizes, {i: (3.0, 1.0, 2.0)[i % 3] for i in sizes}, 1.5 * sum(sizes.values()), 2)
+    taken = mixing.route({(i,): n for i, n in sizes.items()}, {i: round(t) for i, t in targets.items()}, 2)
+    assert all(taken[(i,)] == round(t) for i, t in targets.items())
+    # A chain of overlapping sources whose quotas are soon filled.
+    chain = mixing.route({(i, i + 1): 10 for i in range(20_000)}, {i: 5 for i in range(20_001)}, 2)
+    assert sum(chain.values()) == 5 * 20_001
+    assert time.monotonic() - started < 60
+
+
 def test_main_text_leaves_side_matter_out(spark):
     page = ('<html><head><title>x</title></head><body><nav><a>Home</a> <a>About</a></nav><article><h1>Tea &amp; cake</h1><p>First  <b>pa</b>ra'
             '<p>Second<br>line</p><div class="ad">buy</div><form>mail</form><script>var a="</p>"</script></article><footer>made by us</footer></body></html>')
@@ -270,6 +299,19 @@ def test_cascade_is_exact_over_its_keys(spark):
     assert (url_filter.listed(rows["key"].to_numpy().view(np.uint64), cascade) == (rows["id"] % 40 == 0)).all()
 
 
+def test_every_url_is_judged_as_by_plain_rules(spark, data_dir):
+    def judged(url):
+        host, path = re.match(r"([^/?#]*)([^?#]*)", url.split("://", 1)[1]).groups() if "://" in (url or "") else ("", "")
+        host = re.sub("[A-Z]", lambda m: m[0].lower(), host)
+        fits = [r for r in queries.URL_RULES if ("." + host).endswith("." + r[:r.index("/")]) and path.startswith(r[r.index("/"):])]
+        rule = max(fits, key=len, default=None)
+        listed = any(("." + host).endswith("." + d) for d in queries.BLOCKED_DOMAINS)
+        return host, path, rule, queries.URL_RULES[rule] if rule else "block" if listed else "allow"
+
+    urls = Counter((r.page_id, *judged(r.url)) for r in spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url").collect())
+    assert Counter(map(tuple, queries.url_verdicts(spark, data_dir).collect())) == urls
+
+
 def test_longest_url_rule_decides(spark):
     urls = {"https://a.example.org/es/1": ("example.org/es/", "block"), "http://X.ORG/": ("org/", "allow"), "http://bad.net/x?y": (None, "block"),
             "http://notbad.net/": (None, "allow"), None: (None, "allow"), "no url": (None, "allow")}
@@ -343,3 +385,20 @@ def test_marginals_equal_all_labellings():
     for k, document in enumerate(documents):
         assert np.allclose(chances[together.document == k], field.marginals(document))
     assert np.allclose(together.evidence(chances)[:, 2], [max(field.marginals(d), default=0) for d in documents])
+    flat = np.array(hits)
+    assert np.isclose(toxicity.Examples(np.array([3]), flat[:, 0], flat[:, 1]).log_total(field), math.log(total))
+
+
+def test_links_between_words_are_learned():
+    def learned(positions):
+        field = toxicity.ToxicField({"a": 0}, np.array([1.0]))
+        toxic = np.array([k % 4 < 3 for k in range(len(positions))] * 200, int)
+        examples = toxicity.Examples(np.full(200, len(positions)), np.array(positions * 200), np.zeros(200 * len(positions), int))
+        examples.fit_links(field, toxic[np.lexsort((np.arange(len(toxic)) // len(positions), np.arange(len(toxic)) % len(positions)))])
+        return field
+
+    together, apart = learned([5, 6, 7, 8, 20, 21, 22, 23]), learned([5, 9, 13, 17, 21, 25, 29, 33])
+    assert together.stay > 0.4 > 0.2 > apart.stay and together.enter < 0.2
+    nothing = toxicity.ToxicField({}, np.zeros(0))
+    toxicity.Examples(np.zeros(3, int), np.zeros(0, int), np.zeros(0, int)).fit_links(nothing, np.zeros(0, int))
+    assert nothing.score(nothing.marginals([])) < 0.5
