@@ -5,7 +5,8 @@ statement count, kept by Spark's state store and checkpointed with the
 source offsets. Every micro-batch emits the counts it changed; the sink
 appends them under the batch id (overwrite per batch, so a replayed batch
 replaces its own output) and rebuilds the wide rows of exactly the keys the
-batch touched. A statement that arrives before the other predicates of its
+batch touched. Counts are filed by a hash of the key, so that only the files
+that can hold these keys are read. A statement that arrives before the other predicates of its
 key stays in the counts and contributes once they arrive. The current table
 is, per key, the rows written by the latest batch that touched it.
 """
@@ -17,10 +18,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from officina.operators.rdf import KEY, count_values, pivot_counts
 from officina.sources.ntriples import parse_ntriples
-from officina.workspace import path_exists
+from officina.workspace import materialize, path_exists
+
+BUCKETS = 64  # folders that each batch's counts are spread over
 
 
 def _latest(counts: DataFrame, key: str) -> DataFrame:
@@ -33,10 +37,15 @@ def _latest(counts: DataFrame, key: str) -> DataFrame:
 def _sink(output_dir: str, predicates: Mapping[str, str], id_columns: Sequence[str], key: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{output_dir}/counts/batch={epoch_id}")
-        counts = spark.read.parquet(f"{output_dir}/counts").where(F.col("batch") <= epoch_id)
-        touched = batch.select(key).distinct()
-        current = _latest(counts.join(touched, key, "left_semi"), key)
+        written = f"{output_dir}/counts/batch={epoch_id}"
+        filed = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
+        filed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(written)
+        # From here on the batch is read from its files: using it again would compute it again.
+        touched = spark.read.schema(filed.schema).parquet(written).select(key, "bucket").distinct()
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        stored = StructType([*filed.schema.fields, StructField("batch", LongType())])
+        counts = spark.read.schema(stored).parquet(f"{output_dir}/counts").where((F.col("batch") <= epoch_id) & F.col("bucket").isin(buckets))
+        current = materialize(_latest(counts.join(touched.select(key), key, "left_semi"), key))
         rows = pivot_counts(current, predicates, id_columns, key)
         rows.write.mode("overwrite").parquet(f"{output_dir}/entities/batch={epoch_id}")
 

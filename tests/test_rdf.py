@@ -1,4 +1,7 @@
+import re
 from collections import Counter
+from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
 
 from officina.plans import enrichment, pricelist, rdf, spec
 from officina.sources.ntriples import parse_ntriples
@@ -100,6 +103,28 @@ def test_distinct_statements_and_history(spark, data_dir):
     links = {(bf.first_id(s), o) for s, p, o, *_, k in stmts
              if p == spec.PRED_PRICE_HISTORY and k == "blank" and bf.first_id(s) is not None}
     assert set(hist) == links
+    # Each entry has the smallest valid value of each of its properties.
+    values = {}
+    for s, p, o, *_ in stmts:
+        values.setdefault((s, p), []).append(o)
+
+    def smallest(entry, predicate, read):
+        return min((v for v in map(read, values.get((entry, predicate), [])) if v is not None), default=None)
+
+    def day(text):
+        return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else None
+
+    def amount(text):
+        return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) else None
+
+    assert hist == {(k, e): (smallest(e, spec.PRED_EFFECTIVE_DATE, day), smallest(e, spec.PRED_AMOUNT, amount), smallest(e, spec.PRED_RATE, str)) for k, e in links}
+
+
+def codes_of(active):
+    codes = {}
+    for cis, code in active:
+        codes.setdefault(cis, set()).add(code)
+    return codes
 
 
 def test_package_substances_walk(spark, small_dir):
@@ -113,8 +138,12 @@ def test_package_substances_walk(spark, small_dir):
         if p == spec.PRED_CONTAINS and s in units and o.rstrip(">").rsplit("/", 1)[-1].isdigit():
             code = int(o.rstrip(">").rsplit("/", 1)[-1])
             want |= {(k, code) for k in units[s]}
-    got = {(r.cip13, r.codeSub) for r in rdf.package_substances(spark, small_dir).collect()}
-    assert got == want
+    got = {(r.cip13, r.codeSub): r.in_compositions for r in rdf.package_substances(spark, small_dir).collect()}
+    assert set(got) == want
+    product_of = {(r["cip13"], r["cis"]) for r in bf.typed_lines(small_dir)}
+    active = {(r["cis"], r["codeSub"]) for r in bf.load(small_dir, "compositions") if r["nature"] == spec.ACTIVE_SUBSTANCE}
+    listed = {(cip13, code) for cip13, cis in product_of for code in codes_of(active).get(cis, ())}
+    assert got == {pair: pair in listed for pair in want}
 
 
 def test_enrichment_keeps_unmatched_rows_once(spark, small_dir):
