@@ -181,6 +181,16 @@ def test_dependencies_of_odd_columns(spark):
     assert dependencies.column_dependencies(df.select("a"), ["a"]).collect() == []
 
 
+def test_rare_agreement_contradicts_before_all_rows_are_read(spark, monkeypatch):
+    """Two of 20,000 rows agree on a key each time, so that random rows hardly show that it determines nothing."""
+    monkeypatch.setattr(dependencies, "SAMPLE_ROWS", 100)
+    tested, doubtful = [], dependencies.doubtful
+    monkeypatch.setattr(dependencies, "doubtful", lambda rows, sets: tested.extend(sets) or doubtful(rows, sets))
+    df = spark.range(20_000).selectExpr("id div 2 as code", "id as value", "if(id = 7, 1, 0) as rare")
+    assert set(bf.rows_of(dependencies.column_dependencies(df, df.columns))) == {("value", "code", 20_000), ("value", "rare", 20_000)}
+    assert (("value",), ["code", "rare"]) in tested and not any(columns == ("code",) and "value" in dependents for columns, dependents in tested)
+
+
 def test_packages_over_spans_come_from_the_summaries(spark, data_dir, tmp_path):
     listed = defaultdict(set)
     for r in full_rows(data_dir):
