@@ -150,10 +150,12 @@ def subject_key_conflicts(statements: DataFrame, key: str = KEY) -> DataFrame:
     return per_key.where(F.col("subjects") >= 2)
 
 
-def distinct_statements(statements: DataFrame, count_col: str = "occurrences") -> DataFrame:
-    """Deduplicated statements with their number of occurrences."""
+def distinct_statements(statements: DataFrame, parts: int, count_col: str = "occurrences") -> DataFrame:
+    """Deduplicated statements with their number of occurrences. They are dealt
+    to ``parts`` tasks before they are counted, so that no task holds more of
+    them in memory than its share, however large the files are."""
     cols = ["subject", "predicate", "object", "lang", "datatype", "object_kind"]
-    return statements.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
+    return statements.repartition(parts, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
 
 
 def linked_properties(statements: DataFrame, link_iri: str, properties: Mapping[str, tuple[str, Column]],

@@ -21,6 +21,8 @@ from officina.sources.ntriples import parse_ntriples
 from officina.sources.rdfxml import parse_documents
 
 
+LINES_PER_TASK = 250_000  # when statements are deduplicated
+
 # DuckDB statements for the queries that need only subjects and predicates,
 # over a view rdf_lines(line); a statement line must match the whole N-Triples
 # grammar (object term included) to count.
@@ -106,7 +108,8 @@ def subject_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_statements_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated statement table with occurrence counts, written as Parquet."""
     path = f"{run_dir(spark, 'rdf-statements')}/statements"
-    write_parquet(rdf.distinct_statements(statements(spark, data_dir)), path)
+    lines = table(spark, data_dir, "rdf_lines")
+    write_parquet(rdf.distinct_statements(parse_ntriples(lines), lines.count() // LINES_PER_TASK + 1), path)
     return spark.read.parquet(path)
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
+from officina.operators import rdf as operators
 from officina.plans import enrichment, pricelist, rdf, spec
 from officina.sources.ntriples import parse_ntriples
 from tests import bruteforce as bf
@@ -95,6 +96,13 @@ def test_profile_hubs_conflicts(spark, data_dir):
     assert {tuple(r) for r in rdf.subject_key_conflicts(spark, data_dir).collect()} == want_conf
 
 
+def test_statements_are_dealt_out_before_they_are_counted(spark):
+    df = spark.range(1000).selectExpr("concat('<s', id % 50, '>') subject", "'<p>' predicate", "'x' object", "null lang", "null datatype", "'literal' object_kind")
+    got = operators.distinct_statements(df, 7)
+    assert got.rdd.getNumPartitions() == 7
+    assert {r.subject: r.occurrences for r in got.collect()} == {f"<s{i}>": 20 for i in range(50)}
+
+
 def test_distinct_statements_and_history(spark, data_dir):
     stmts = bf.statements(data_dir)
     got = {tuple(r[:6]): r[6] for r in rdf.distinct_statements_write(spark, data_dir).collect()}
