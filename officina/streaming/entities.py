@@ -1,14 +1,16 @@
 """Maintaining the wide package table as N-Triples lines stream in.
 
-The stateful part is a streaming aggregation of (key, column, value) ->
-statement count, kept by Spark's state store and checkpointed with the
-source offsets. Every micro-batch emits the counts it changed; the sink
-appends them under the batch id (overwrite per batch, so a replayed batch
-replaces its own output) and rebuilds the wide rows of exactly the keys the
-batch touched. Counts are filed by a hash of the key, so that only the files
-that can hold these keys are read. A statement that arrives before the other predicates of its
-key stays in the counts and contributes once they arrive. The current table
-is, per key, the rows written by the latest batch that touched it.
+Every micro-batch counts its statements as (key, column, value) -> number and
+writes the counts under the batch id (overwrite per batch, so a replayed batch
+replaces its own output). Added up over the batches they give the wide rows of
+the keys that the batch touched, which are written anew. Counts are filed by a
+hash of the key, so that only the files that can hold these keys are read. A
+statement that arrives before the other predicates of its key stays in the
+counts and contributes once they arrive. The current table is, per key, the
+rows written by the latest batch that touched it.
+
+A micro-batch takes files up to a total size, not a number of files. So many
+small files don't each rebuild the rows of their keys.
 """
 
 from __future__ import annotations
@@ -27,25 +29,18 @@ from officina.workspace import materialize, path_exists
 BUCKETS = 64  # folders that each batch's counts are spread over
 
 
-def _latest(counts: DataFrame, key: str) -> DataFrame:
-    """Latest count of every (key, column, value) across batches."""
-    best = F.max(F.struct("batch", "_n")).alias("_b")
-    return counts.groupBy(key, "_column", "_value").agg(best).select(key, "_column", "_value",
-                                                                      F.col("_b._n").alias("_n"))
-
-
 def _sink(output_dir: str, predicates: Mapping[str, str], id_columns: Sequence[str], key: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         written = f"{output_dir}/counts/batch={epoch_id}"
-        filed = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
+        filed = count_values(parse_ntriples(batch), predicates, key).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
         filed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(written)
         # From here on the batch is read from its files: using it again would compute it again.
         touched = spark.read.schema(filed.schema).parquet(written).select(key, "bucket").distinct()
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         stored = StructType([*filed.schema.fields, StructField("batch", LongType())])
         counts = spark.read.schema(stored).parquet(f"{output_dir}/counts").where((F.col("batch") <= epoch_id) & F.col("bucket").isin(buckets))
-        current = materialize(_latest(counts.join(touched.select(key), key, "left_semi"), key))
+        current = materialize(counts.join(touched.select(key), key, "left_semi").groupBy(key, "_column", "_value").agg(F.sum("_n").alias("_n")))
         rows = pivot_counts(current, predicates, id_columns, key)
         rows.write.mode("overwrite").parquet(f"{output_dir}/entities/batch={epoch_id}")
 
@@ -54,13 +49,12 @@ def _sink(output_dir: str, predicates: Mapping[str, str], id_columns: Sequence[s
 
 def start_entities(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                    predicates: Mapping[str, str], id_columns: Sequence[str] = (), key: str = KEY,
-                   available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                   available_now: bool = True, batch_bytes: int = 1 << 30) -> StreamingQuery:
     """Starts the continuous pivot over Parquet files of N-Triples lines
-    (column ``line``) landing in ``landing_dir``."""
-    lines = spark.readStream.schema("line string").option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(landing_dir)
-    counted = count_values(parse_ntriples(lines), predicates, key)
-    writer = counted.writeStream.outputMode("update").foreachBatch(_sink(output_dir, predicates, id_columns, key)) \
+    (column ``line``) landing in ``landing_dir``. A micro-batch reads files of
+    up to ``batch_bytes`` in all, or a single larger one."""
+    lines = spark.readStream.schema("line string").option("maxBytesPerTrigger", batch_bytes).parquet(landing_dir)
+    writer = lines.writeStream.foreachBatch(_sink(output_dir, predicates, id_columns, key)) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
