@@ -1,6 +1,6 @@
 """Streaming jobs over files that have already landed."""
 
-from officina.streaming import entities
+from officina.streaming import alerts, entities
 from officina.workspace import path_exists
 
 
@@ -17,3 +17,12 @@ def test_small_files_share_a_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in entities.entity_table(spark, f"{tmp_path}/out", list(predicates)).collect())
     assert got == [(1000000 + i, str(i), str(i % 3)) for i in range(20) for _ in range(2)]
     assert path_exists(spark, f"{tmp_path}/out/entities/batch=1") and not path_exists(spark, f"{tmp_path}/out/entities/batch=2")
+
+
+def test_alerts_keep_packages_in_groups(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts, "GROUPS", 8)
+    spark.read.parquet(f"{small_dir}/presentation_lines.parquet").coalesce(1).write.parquet(f"{tmp_path}/landing")
+    query = alerts.start_alerts(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 8 + 1  # rejected lines are a group
+    assert alerts.alerts(spark, f"{tmp_path}/out").count() > 0
