@@ -97,7 +97,8 @@ def test_profile_hubs_conflicts(spark, data_dir):
 
 
 def test_statements_are_dealt_out_before_they_are_counted(spark):
-    df = spark.range(1000).selectExpr("concat('<s', id % 50, '>') subject", "'<p>' predicate", "'x' object", "null lang", "null datatype", "'literal' object_kind")
+    rows = [(f"<s{i % 50}>", "<p>", "x", None, None, "literal") for i in range(1000)]
+    df = spark.createDataFrame(rows, "subject string, predicate string, object string, lang string, datatype string, object_kind string")
     got = operators.distinct_statements(df, 7)
     assert got.rdd.getNumPartitions() == 7
     assert {r.subject: r.occurrences for r in got.collect()} == {f"<s{i}>": 20 for i in range(50)}
