@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from officina.workspace import run_dir
+
 SIDE, PARTS = "side", ("subject", "predicate", "object", "lang", "datatype", "object_kind")
 
 
@@ -47,20 +49,25 @@ def graph_difference(statements: DataFrame) -> DataFrame:
     parser) that have no equal on any other side. Blank nodes are equal if they
     are described alike, whatever their names; nodes without a description are
     all equal. Repeated statements don't matter."""
-    statements = statements.select(SIDE, *PARTS).distinct().checkpoint()
+    path = run_dir(statements.sparkSession, "graphs")
+    statements.select(SIDE, *PARTS).write.parquet(path)
+    statements = statements.sparkSession.read.parquet(path)
     colours = blank_node_colours(statements)
 
-    def with_colour(df: DataFrame, column: str) -> DataFrame:
-        return df.join(colours.select(SIDE, F.col("node").alias(column), F.col("colour").alias(f"{column}_colour")), [SIDE, column], "left")
+    def with_colour(df: DataFrame, column: str, is_blank: Column) -> DataFrame:
+        # Only blank nodes have colours, so that other rows needn't be shuffled for them.
+        known = colours.select(SIDE, F.col("node").alias(column), F.col("colour").alias(f"{column}_colour"))
+        others = df.where(~F.coalesce(is_blank, F.lit(False))).withColumn(f"{column}_colour", F.lit(None).cast(known.schema[f"{column}_colour"].dataType))
+        return df.where(is_blank).join(known, [SIDE, column], "left").unionByName(others)
 
     def term(column: str, is_blank: Column) -> list[Column]:
         return [F.when(is_blank, F.lit("")).otherwise(F.col(column)), is_blank, F.col(f"{column}_colour.a"), F.col(f"{column}_colour.b")]
 
-    is_blank = F.col("object_kind") == "blank"
-    blanks = with_colour(with_colour(statements, "subject"), "object")
     # A literal may read like a blank node.
-    blanks = blanks.withColumn("object_colour", F.when(is_blank, F.col("object_colour")))
-    keyed = blanks.select(SIDE, *PARTS, _hashes(*term("subject", F.col("subject").startswith("_:")), *term("object", is_blank), *_text(
-        "predicate", "lang", "datatype", "object_kind")).alias("key")).checkpoint()
-    alone = keyed.groupBy("key").agg(F.min(SIDE).alias("first"), F.max(SIDE).alias("last")).where("first = last").select("key")
-    return keyed.join(alone, "key", "left_semi").select(SIDE, *PARTS)
+    blank_subject, blank_object = F.col("subject").startswith("_:"), F.col("object_kind") == "blank"
+    keyed = with_colour(with_colour(statements, "subject", blank_subject), "object", blank_object).select(SIDE, *PARTS, _hashes(
+        *term("subject", blank_subject), *term("object", blank_object), *_text("predicate", "lang", "datatype", "object_kind")).alias("key"))
+    # Equal statements have one key: one shuffle by it finds those of a single side and drops repeats.
+    equal = Window.partitionBy("key")
+    alone = keyed.select("*", F.min(SIDE).over(equal).alias("first"), F.max(SIDE).over(equal).alias("last")).where("first = last")
+    return alone.select("key", SIDE, *PARTS).distinct().select(SIDE, *PARTS)

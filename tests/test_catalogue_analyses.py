@@ -240,6 +240,12 @@ def test_graph_difference(spark):
         assert len(got) == len(set(got)) and set(got) == graph_only(sides)
 
 
+def test_graph_difference_shuffles_whole_statements_once(spark):
+    rows = [("left", "_:a", "<p>", "_:b", None, None, "blank"), ("right", "<s>", "<q>", "text", "en", None, "literal")]
+    plan = graphs.graph_difference(spark.createDataFrame(rows, COLUMNS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(key#") == 1
+
+
 def test_conversion_check(spark, small_dir):
     sides = {"rdfxml": bf.rows_of(rdf.rdfxml_statements(spark, small_dir)), "ntriples": bf.statements(small_dir)}
     assert set(bf.rows_of(rdf.conversion_check(spark, small_dir))) == graph_only(sides)
