@@ -1,24 +1,26 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-Runs of up to three words that are frequent in the corpus are counted exactly.
-All but the last word of a run are a context. A context becomes a state of the
-tree if the words that follow it differ from those that follow the context one
-word shorter, by a likelihood-ratio test. Each word is predicted from the
-longest state that its text ends with. Distributions are smoothed towards that
-of the next shorter state, and in the end towards single words, the more so
-the more rare words have followed.
-
-A run is frequent from ``sqrt(tokens) / 20`` occurrences on. So the tree grows
-with the corpus, yet has ``20 * sqrt(tokens)`` runs of each length at most, and
-is sent to every task. The counts of rarer words grow faster; they stay
-distributed and are joined by hash.
+Runs of up to three words that occur at least ``LEAST_COUNT`` times are counted
+exactly. All but the last word of a run are a context. A context becomes a
+state of the tree if the words that follow it differ from those that follow the
+context one word shorter, by a likelihood-ratio test. Each word is predicted
+from the longest state that its text ends with. Distributions are smoothed
+towards that of the next shorter state, and in the end towards single words,
+the more so the more rare words have followed.
+
+The logarithm of a text's probability is a sum over its runs: a run adds what it
+changes in the logarithm for its last word, and in that for the word after it.
+So the tree is a table of runs, as large as the corpus makes it, and joined with
+the runs of the texts. To shuffle less, its most common runs are sent to every
+task and added up there; this has no influence on the scores.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +28,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from officina.workspace import run_dir
 
 LONGEST = 3
 LEAST_COUNT = 5
+COMMON_SHARE = 500  # runs are common from sqrt(tokens) / COMMON_SHARE occurrences on
 END = b"\n"
-CHUNK_TOKENS = 500_000
+CHUNK_TOKENS = 1_000_000
+FILTER_BITS = 1 << 27
+PART_TOKENS = 500_000
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -40,78 +46,6 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-class Runs(NamedTuple):
-    """Frequent runs of one length, numbered from 1 in the order of ``keys``.
-    Number 0 stands for all others. A key joins the number of the run without
-    its last word and that word."""
-    keys: np.ndarray
-    counts: np.ndarray
-    before: np.ndarray  # the run without its last word
-    suffix: np.ndarray  # the run without its first word
-
-
-class Tree:
-    """Frequent runs by length, with the logarithms of each last word's
-    probability after the others, and of the share of the shorter state in
-    what follows a run."""
-
-    def __init__(self, words: list[bytes], counts: list[int], total: int, distinct: int):
-        self.ranks = {w: i for i, w in enumerate(words, 1)}
-        self.total, self.size = total, total + distinct + 1
-        n = np.array([0, *counts], np.int64)
-        none = np.zeros(len(n), np.int64)
-        self.levels = [Runs(np.arange(len(n)), n, none, none)]
-        self.chance = [np.log(np.where(n > 0, (n + 1) / self.size, 1))]
-        self.fallback: list[np.ndarray] = []
-
-    def find(self, level: int, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Numbers of the runs of ``level`` that ``words`` complete."""
-        keys, wanted = self.levels[level].keys, before * len(self.levels[0].keys) + words
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where((before > 0) & (words > 0) & (keys[at] == wanted), at, 0)
-
-    def runs(self, words: np.ndarray, starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each level and place the run before the word there, and the run
-        that ends with it. ``starts`` are the places where texts begin."""
-        found = [(np.zeros(len(words), np.int64), words)]
-        for level in range(1, len(self.levels) + 1):
-            before = np.r_[0, found[-1][1][:-1]]
-            before[starts] = 0
-            found.append((before, self.find(level, before, words) if level < len(self.levels) else before * 0))
-        return found
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Adds the next longer runs and decides which contexts are states."""
-        width, above = len(self.levels[0].keys), self.levels[-1]
-        keys, counts = np.r_[0, keys], np.r_[0, counts]
-        before, last = keys // width, keys % width
-        suffix = last if len(self.levels) == 1 else self.find(len(self.levels) - 1, above.suffix[before], last)
-        n, kinds = above.counts, np.bincount(before[1:], minlength=len(above.keys))
-        # Shares of the next words after the context, and after the one a word shorter; words of no frequent run are one cell.
-        shorter = self.levels[-1].counts[suffix] / (self.total if len(self.levels) == 1 else self.levels[-2].counts[above.suffix[before]].clip(1))
-        share = counts / n[before].clip(1)
-        known, known_shorter = (np.bincount(before[1:], s[1:], len(n)) for s in (share, shorter))
-        rest, rest_shorter = (np.maximum(1e-12, 1 - s) for s in (known, known_shorter))
-        gain = 2 * np.bincount(before[1:], (counts * np.log(share.clip(1e-300) / shorter.clip(1e-300)))[1:], len(n)) + 2 * n * rest * np.log(rest / rest_shorter)
-        state = (kinds > 0) & (gain > 10 * (kinds + 1))
-        fallback = np.where(state, (n * rest + kinds) / (n + kinds).clip(1), 1)
-        chance = np.exp(self.chance[-1][suffix])
-        smoothed = np.where(state[before], (counts + (n * rest + kinds)[before] * chance) / (n + kinds)[before].clip(1), chance)
-        self.levels.append(Runs(keys, counts, before, suffix))
-        self.chance.append(np.log(np.where(counts > 0, smoothed, 1)))
-        self.fallback.append(np.log(fallback))
-
-    def log_chances(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The logarithm of each word's probability. For rare words that of the
-        single word is still to be added."""
-        found = self.runs(words, starts)
-        value = self.chance[0][words]
-        for level in range(1, len(self.levels)):
-            before, run = found[level]
-            value = np.where(run > 0, self.chance[level][run], self.fallback[level - 1][before] + value)
-        return value
-
-
 def chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
     """The tokens of several texts in a row, the number of the first text and
     where each begins. Long columns come in parts, to bound memory."""
@@ -124,6 +58,76 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
             first, words, starts = i + 1, [], []
 
 
+def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` stand in the sorted ``keys``, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def distinct(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value of ``ordered`` begins, and how often it occurs."""
+    begin = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
+    return begin, np.diff(np.r_[begin, len(ordered)])
+
+
+def word_ids(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Small numbers for the words whose hashes are ``common``, which take
+    little room in a shuffle; negative hashes for all others."""
+    at = find(common, hashes)
+    return np.where(at >= 0, at + 1, hashes | np.iinfo(np.int64).min)
+
+
+def run_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A 64-bit key for the run ``before``, itself a key, and one more word."""
+    x = before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (x ^ (x >> np.uint64(31))).astype(np.int64)
+
+
+def run_keys(words: list[bytes], starts: np.ndarray, common: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of the runs of each length that end at each place, and how many
+    words of the same text stand before it. The key of a word is its id."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(42)), np.uint64, len(words)).astype(np.int64)
+    keys = [word_ids(hashes, common)]
+    while len(keys) < LONGEST:
+        keys.append(run_key(np.r_[0, keys[-1][:-1]], keys[0]))
+    return keys, np.arange(len(words)) - np.repeat(starts, np.diff(np.r_[starts, len(words)]))
+
+
+def columns(first: int, last: int) -> list[str]:
+    return [f"w{i}" for i in range(first, last + 1)]
+
+
+def with_keys(runs: DataFrame, length: int) -> DataFrame:
+    """``runs`` with the key of the words ``w1``, ``w2``... in ``run``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, *others = (batch.column(c).to_numpy() for c in columns(1, length))
+            for word in others:
+                key = run_key(key, word)
+            yield batch.append_column("run", pa.array(key, pa.int64()))
+
+    return runs.mapInArrow(run, StructType([*runs.schema, StructField("run", LongType())]))
+
+
+def key_filter(keyed: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that holds for every key in ``run``, and for few others unless
+    there are very many keys. Its size is fixed."""
+    bit = F.pmod("run", F.lit(FILTER_BITS))
+    parts = keyed.groupBy(F.shiftright(bit, 5).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[parts["at"].to_numpy()] = parts["bits"].to_numpy()
+
+    def may_hold(keys: np.ndarray) -> np.ndarray:
+        at = keys & (FILTER_BITS - 1)
+        return (bits[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)
+
+    return may_hold
+
+
 def count_words(training: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,66 +139,161 @@ def count_words(training: DataFrame) -> DataFrame:
     return training.select(F.col("text").cast("binary")).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn(training: DataFrame, counts: DataFrame) -> Tree:
-    """The tree of the texts in ``training``, whose words ``counts`` counts.
-    Each length takes one pass over the texts."""
+def count_runs(training: DataFrame, length: int, common: np.ndarray, may_be_frequent: Callable[[np.ndarray], np.ndarray], parts: int) -> DataFrame:
+    """The frequent runs of ``length`` words, by their ids ``w1``, ``w2``...
+    ``may_be_frequent`` tests the keys of runs one word shorter. The runs are
+    counted in ``parts`` by their keys."""
+    names = [*columns(1, length), "n"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words, starts in chunks(batch.column(0)):
+                keys, before = run_keys(words, starts, common)
+                # A run can only be frequent if it is without its first and without its last word.
+                shorter = may_be_frequent(keys[length - 2])
+                ends = np.flatnonzero((before >= length - 1) & shorter & np.r_[False, shorter[:-1]])
+                key = keys[length - 1][ends]
+                order = np.argsort(key)
+                first, n = distinct(key[order])
+                part, ids = key[order[first]] % parts, [keys[0][ends[order[first]] - i] for i in reversed(range(length))]
+                order = np.argsort((part << 40) + (ids[0] & (1 << 40) - 1))  # equal first words side by side compress well
+                part = part[order]
+                begin, _ = distinct(part)
+                lists = [pa.ListArray.from_arrays(pa.array(np.r_[begin, len(part)].astype(np.int32)), pa.array(x[order])) for x in (*ids, n)]
+                yield pa.RecordBatch.from_arrays([pa.array(part[begin]), *lists], ["part", *names])
+
+    def add_up(part: pa.Table) -> pa.Table:
+        *ids, n = (part[c].combine_chunks().flatten().to_numpy() for c in names)
+        key = ids[0]
+        for word in ids[1:]:
+            key = run_key(key, word)
+        _, first, same = np.unique(key, return_index=True, return_inverse=True)
+        n = np.bincount(same, n, len(first)).astype(np.int64)
+        frequent = n >= LEAST_COUNT
+        return pa.table([*(pa.array(x[first[frequent]]) for x in ids), pa.array(n[frequent])], names)
+
+    found = training.select(F.col("text").cast("binary")).mapInArrow(run, "part long, " + ", ".join(f"{c} array<long>" for c in names))
+    return found.groupBy("part").applyInArrow(add_up, ", ".join(f"{c} long" for c in names))
+
+
+def with_chances(runs: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Decides which contexts of ``runs`` are states.
+
+    Both tables have a run's words and count ``n``, the ``share`` of its last
+    word in what follows the others, and the logarithm ``chance`` of that
+    word's smoothed probability. ``runs`` also gets ``change``, by which this
+    differs from the chance without the run. The second result has the states
+    and the logarithm ``fallback`` of the shorter state's share in each."""
+    context, suffix = columns(1, length - 1), columns(2, length)
+    before = shorter.select(*context, F.col("n").alias("n_before"))
+    after = shorter.select(*(F.col(c).alias(s) for c, s in zip(context, suffix)), F.col("share").alias("share_after"), F.col("chance").alias("chance_after"))
+    runs = runs.join(before, context).join(after, suffix).withColumn("share", F.col("n") / F.col("n_before"))
+    # Shares of the next words after the context, and after the one a word shorter; words of no frequent run are one cell.
+    rest, rest_after = (F.greatest(F.lit(1e-12), 1 - F.sum(c)) for c in ("share", "share_after"))
+    contexts = runs.groupBy(*context, "n_before").agg(
+        F.count("*").alias("kinds"), rest.alias("rest"), rest_after.alias("rest_after"), F.sum(F.col("n") * F.log(F.col("share") / F.col("share_after"))).alias("gain"))
+    gain = 2 * (F.col("gain") + F.col("n_before") * F.col("rest") * F.log(F.col("rest") / F.col("rest_after")))
+    left, size = F.col("n_before") * F.col("rest") + F.col("kinds"), F.col("n_before") + F.col("kinds")
+    states = contexts.where(gain > 10 * (F.col("kinds") + 1)).select(*context, left.alias("left"), size.alias("size"), F.log(left / size).alias("fallback"))
+    smoothed = F.log((F.col("n") + F.col("left") * F.exp("chance_after")) / F.col("size"))
+    runs = runs.join(states, context, "left").withColumn("chance", F.coalesce(smoothed, "chance_after"))
+    change = F.col("chance") - F.coalesce("fallback", F.lit(0.0)) - F.col("chance_after")
+    return runs.select(*columns(1, length), "n", "share", "chance", change.alias("change")), states.select(*context, "fallback")
+
+
+class Tree(NamedTuple):
+    """``runs`` has the key ``run`` of every word, and of every longer run that
+    changes a chance, with its ``length``, its count ``n`` and what it adds to
+    the logarithms of a text's probability: ``base`` by single words, and
+    ``score`` by the tree."""
+    runs: DataFrame
+    total: int
+    size: int  # by which single words' counts are divided
+    common_from: int
+    common_words: np.ndarray  # sorted hashes
+
+
+def learn(training: DataFrame) -> Tree:
+    """The tree of the texts in ``training``. Each length takes one pass over
+    the texts."""
+    spark = training.sparkSession
+    path = run_dir(spark, "suffix-tree")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    counts = stored(count_words(training).select(F.xxhash64("word").alias("hash"), "n"), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(LEAST_COUNT, math.ceil(math.sqrt(total) / 20))
-    frequent = sorted((bytes(r["word"]), r["n"]) for r in counts.where(F.col("n") >= least).collect())
-    tree = Tree([w for w, _ in frequent], [n for _, n in frequent], total, distinct)
-    texts = training.select(F.col("text").cast("binary"))
-    for level in range(1, LONGEST):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for _, words, starts in chunks(batch.column(0)):
-                    ids = np.fromiter((tree.ranks.get(w, 0) for w in words), np.int64, len(words))
-                    found = tree.runs(ids, starts)
-                    # A run can only be frequent if it is without its first and without its last word.
-                    before = found[level][0]
-                    keys = (before * len(tree.levels[0].keys) + ids)[(before > 0) & (found[level - 1][1] > 0)]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(keys, return_counts=True)], ["key", "n"])
-
-        longer = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("key").collect()
-        tree.add_level(np.array([r["key"] for r in longer], np.int64), np.array([r["n"] for r in longer], np.int64))
-    return tree
+    common_from, size = max(LEAST_COUNT, math.ceil(math.sqrt(total) / COMMON_SHARE)), total + distinct + 1
+    common = np.sort(counts.where(F.col("n") >= common_from).select("hash").toArrow()["hash"].to_numpy())
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(word_ids(batch.column(0).to_numpy(), common)), batch.column(1)], ["w1", "n"])
+
+    chance = F.log((F.col("n") + 1) / F.lit(float(size)))
+    words = counts.mapInArrow(identify, "w1 long, n long").select("w1", "n", (F.col("n") / F.lit(float(max(total, 1)))).alias("share"), chance.alias("chance"), chance.alias("change"))
+    levels, tables = [words], []
+    for length in range(2, LONGEST + 1):
+        shorter = levels[-1].where(F.col("n") >= LEAST_COUNT)
+        found = count_runs(training, length, common, key_filter(with_keys(shorter.select(*columns(1, length - 1)), length - 1)), total // PART_TOKENS + 1)
+        runs, states = with_chances(stored(found, f"counts-{length}"), shorter, length)
+        levels.append(stored(runs, f"runs-{length}"))
+        tables.append(levels[-2].join(states, columns(1, length - 1), "left").withColumn("score", F.col("change") + F.coalesce("fallback", F.lit(0.0))))
+    tables.append(levels[-1].withColumn("score", F.col("change")))
+    keyed = [with_keys(t.where((F.lit(length) == 1) | (F.col("score") != 0)).select(
+        *columns(1, length), F.lit(length).alias("length"), "n", F.when(F.lit(length) == 1, F.col("change")).otherwise(0.0).alias("base"), "score"), length)
+        .select("run", "length", "n", "base", "score") for length, t in enumerate(tables, 1)]
+    return Tree(stored(keyed[0].union(keyed[1]).union(keyed[2]), "tree"), total, size, common_from, common)
 
 
 def with_tree_scores(documents: DataFrame, tree: Tree) -> DataFrame:
     """Rows of two kinds. One has sums for some texts ``rows``: their tokens
-    ``ns``, frequent ones ``known``, and the logarithms ``base`` and ``score``
-    without rare words. The other has a rare ``word`` (hash), the texts that
-    hold it and how often they do."""
-    schema = pa.schema([("word", pa.int64()), ("rows", pa.list_(pa.int64())), ("ns", pa.list_(pa.int64())), ("known", pa.list_(pa.int64())),
-                        ("base", pa.list_(pa.float64())), ("score", pa.list_(pa.float64()))])
+    ``ns``, common ones ``known``, and the logarithms ``base`` and ``score``
+    from common runs. The other has the key ``run`` of another word or longer
+    run (``is_word``), the texts that hold it and how often they do."""
+    schema = pa.schema([("run", pa.int64()), ("is_word", pa.bool_()), ("rows", pa.list_(pa.int64())), ("ns", pa.list_(pa.int64())),
+                        ("known", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())), ("score", pa.list_(pa.float64()))])
+    top = tree.runs.where(F.col("n") >= tree.common_from).select("run", "base", "score").toArrow().sort_by("run")
+    common, base, score = (np.r_[top[c].to_numpy(), 0] for c in ("run", "base", "score"))  # the last for what is not found
+    common, words = common[:-1], tree.common_words
+    may_matter = key_filter(tree.runs.where(F.col("length") > 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_numpy()
-            hashes, holders = [], []
-            for first, words, starts in chunks(batch.column(1)):
-                ids = np.fromiter((tree.ranks.get(w, 0) for w in words), np.int64, len(words))
-                sums = [np.diff(np.r_[starts, len(words)]), np.add.reduceat((ids > 0).astype(np.int64), starts),
-                        np.add.reduceat(tree.chance[0][ids], starts), np.add.reduceat(tree.log_chances(ids, starts), starts)]
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(starts)], pa.int32()), pa.array(x)) for x in (rows[first:first + len(starts)], *sums)]
-                yield pa.record_batch([pa.array([xxhash.xxh64_intdigest(str(rows[first])) >> 1], pa.int64()), *lists], schema=schema)
-                rare = np.flatnonzero(ids == 0)
-                hashes.append(np.fromiter((xxhash.xxh64_intdigest(words[i], 42) for i in rare), np.uint64, len(rare)).view(np.int64))
-                holders.append(first + np.searchsorted(starts, rare, "right") - 1)
-            if hashes:
-                word, at = np.concatenate(hashes), np.concatenate(holders)
-                order = np.lexsort((at, word))
-                word, at = word[order], at[order]
-                single = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (at[1:] != at[:-1])][:len(word)])
-                n = np.diff(np.r_[single, len(word)])
-                word, at = word[single], at[single]
-                starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]][:len(word)])
-                ends = pa.array(np.r_[starts, len(word)].astype(np.int32))
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int64))) for x in (rows[at], n)]
-                whole = pa.record_batch([pa.array(word[starts]), *lists, *(pa.nulls(len(starts), schema.field(c).type) for c in ("known", "base", "score"))], schema=schema)
-                yield from (whole.slice(k, 50_000) for k in range(0, len(starts), 50_000))
+            for first, text, starts in chunks(batch.column(1)):
+                keys, before = run_keys(text, starts, words)
+                own = rows[first:first + len(starts)]
+                total, others, places = np.zeros(len(text)), [], []
+                for length, key in enumerate(keys, 1):
+                    place = np.flatnonzero((before >= length - 1) & (may_matter(key) if length > 1 else True))
+                    at = find(common, key[place])
+                    total[place] += score[at]
+                    if length == 1:
+                        single_words = base[at]
+                    others.append(key[place[at < 0]])
+                    places.append(place[at < 0])
+                sums = [np.diff(np.r_[starts, len(text)]), *(np.add.reduceat(x, starts) for x in ((keys[0] > 0).astype(np.int64), single_words, total))]
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(starts)], pa.int32()), pa.array(x)) for x in (own, *sums)]
+                yield pa.record_batch([pa.array([xxhash.xxh64_intdigest(str(own[0])) >> 1], pa.int64()), pa.nulls(1, pa.bool_()), *lists], schema=schema)
+                for is_word, key, place in ((True, others[0], places[0]), (False, np.concatenate(others[1:]), np.concatenate(places[1:]))):
+                    holder = np.searchsorted(starts, place, "right") - 1
+                    order = np.lexsort((holder, key))
+                    key, holder = key[order], holder[order]
+                    single = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (holder[1:] != holder[:-1])][:len(key)])
+                    n = np.diff(np.r_[single, len(key)])
+                    key, holder = key[single], holder[single]
+                    begin, _ = distinct(key)
+                    ends = pa.array(np.r_[begin, len(key)].astype(np.int32))
+                    lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int64))) for x in (own[holder], n)]
+                    whole = pa.record_batch([pa.array(key[begin]), pa.array(np.full(len(begin), is_word)), *lists,
+                                             *(pa.nulls(len(begin), schema.field(c).type) for c in ("known", "base", "score"))], schema=schema)
+                    yield from (whole.slice(k, 50_000) for k in range(0, len(begin), 50_000))
 
     return documents.select("row", F.col("text").cast("binary")).mapInArrow(
-        run, "word long, rows array<long>, ns array<long>, known array<long>, base array<double>, score array<double>")
+        run, "run long, is_word boolean, rows array<long>, ns array<long>, known array<long>, base array<double>, score array<double>")
 
 
 def score(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -208,22 +307,20 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     texts are scored one by one and added up; rows without an id are left out.
     """
     rows = documents.where("doc_id is not null").select(F.col("doc_id").alias("row"), held_out.alias("held_out"), "text")
-    path = run_dir(documents.sparkSession, "suffix-tree")
-    count_words(rows.where("not held_out")).write.parquet(path)
-    counts = documents.sparkSession.read.parquet(path)
-    tree = learn(rows.where("not held_out"), counts)
-
-    # Words of the tree are already in the sums of the texts.
-    rare = counts.select(F.xxhash64("word").alias("word"), "n")
-    found = with_tree_scores(rows, tree).join(rare, "word", "left")
-    # Rows of words have no sums; empty lists are filled up with nulls.
+    tree = learn(rows.where("not held_out"))
+
+    # Common runs are already in the sums of the texts.
+    rare = tree.runs.where(F.col("n") < tree.common_from).select("run", F.col("base").alias("run_base"), F.col("score").alias("run_score"))
+    found = with_tree_scores(rows, tree).join(rare, "run", "left")
+    # Rows of runs have no sums; empty lists are filled up with nulls.
     sums = [F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("known", "base", "score")]
-    each = found.select("n", "rows", "ns", *sums).select("n", F.inline(F.arrays_zip("rows", "ns", "known", "base", "score")))
-    is_word = F.col("base").isNull()
-    chance = F.col("ns") * F.log((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tree.size)))
+    kept = ["is_word", "run_base", "run_score"]
+    each = found.where("is_word is null or is_word or run_score is not null").select(*kept, "rows", "ns", *sums) \
+        .select(*kept, F.inline(F.arrays_zip("rows", "ns", "known", "base", "score")))
+    is_sum, unseen = F.col("is_word").isNull(), F.when(F.col("is_word"), -math.log(tree.size))
     sums = each.groupBy(F.col("rows").alias("doc_id")).agg(
-        F.sum(F.when(~is_word, F.col("ns"))).alias("n_tokens"),
-        F.sum(F.when(~is_word, F.col("known")).when(F.col("n").isNotNull(), F.col("ns")).otherwise(0)).alias("n_known"),
-        *[(F.sum(F.when(is_word, chance).otherwise(F.col(c))) / math.log(10)).alias(c) for c in ("base", "score")])
+        F.sum(F.when(is_sum, F.col("ns"))).alias("n_tokens"),
+        F.sum(F.when(is_sum, F.col("known")).when(F.col("is_word") & F.col("run_base").isNotNull(), F.col("ns")).otherwise(0)).alias("n_known"),
+        *[(F.sum(F.when(is_sum, F.col(c)).otherwise(F.col("ns") * F.coalesce(f"run_{c}", unseen))) / math.log(10)).alias(c) for c in ("base", "score")])
     return sums.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"),
                        F.col("base").alias("base_score"), "score")

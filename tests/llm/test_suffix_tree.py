@@ -15,8 +15,7 @@ class PlainTree:
         self.runs = Counter(tuple(t[i:i + n]) for t in texts for n in (1, 2, 3) for i in range(len(t) - n + 1))
         self.words = {r[0]: n for r, n in self.runs.items() if len(r) == 1}
         self.total = sum(self.words.values())
-        least = max(5, math.ceil(math.sqrt(self.total) / 20))
-        self.runs = {r: n for r, n in self.runs.items() if n >= least}
+        self.runs = {r: n for r, n in self.runs.items() if n >= 5}
         self.next = {}
         for r in self.runs:
             self.next.setdefault(r[:-1], []).append(r[-1])
@@ -72,6 +71,19 @@ def test_scores_equal_a_plain_tree(spark, corpus, monkeypatch):
     assert all(math.isclose(other[i].score, got[i].score, abs_tol=1e-9) for i in got)
 
 
+def test_more_text_makes_no_run_rare(spark, corpus, monkeypatch):
+    filler = {1000 + i: " ".join(f"filler{(i * 40 + k) % 9000}" for k in range(40)) for i in range(1000)}
+    once = {3000 + i: f"seldom{i % 8} follows{i % 8} often{i % 8}" for i in range(40)}
+    texts = {i: t for i, t in (corpus | filler | once).items() if t}
+    tree = PlainTree([[*t.split(), "\n"] for t in texts.values()])
+    assert tree.runs["seldom1", "follows1"] == 5 and tree.is_state(("seldom1",))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for share in (500, 5):  # which runs are common must not matter
+        monkeypatch.setattr(suffix_tree, "COMMON_SHARE", share)
+        got = {r.doc_id: r.score for r in suffix_tree.score(docs, F.lit(False)).collect()}
+        assert all(math.isclose(got[i], tree.score([*texts[i].split(), "\n"]), abs_tol=1e-9) for i in [*once, *[*texts][::9]])
+
+
 def test_chances_of_all_next_words_add_up_to_one(corpus):
     tree = PlainTree([[*(t or "").split(), "\n"] for t in corpus.values()])
     for context in [c for c in tree.next if c and tree.is_state(c)]:
