@@ -28,7 +28,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from officina.workspace import run_dir
 
@@ -36,7 +35,7 @@ LONGEST = 3
 LEAST_COUNT = 5
 COMMON_SHARE = 500  # runs are common from sqrt(tokens) / COMMON_SHARE occurrences on
 END = b"\n"
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 500_000
 FILTER_BITS = 1 << 27
 PART_TOKENS = 500_000
 
@@ -62,8 +61,12 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where ``wanted`` stand in the sorted ``keys``, or -1."""
     if not len(keys):
         return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    order = np.argsort(wanted)  # searches in order stay in the processor's cache
+    ordered = wanted[order]
+    at = np.minimum(np.searchsorted(keys, ordered), len(keys) - 1)
+    found = np.empty(len(wanted), np.int64)
+    found[order] = np.where(keys[at] == ordered, at, -1)
+    return found
 
 
 def distinct(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,12 +90,13 @@ def run_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(31))).astype(np.int64)
 
 
-def run_keys(words: list[bytes], starts: np.ndarray, common: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The keys of the runs of each length that end at each place, and how many
-    words of the same text stand before it. The key of a word is its id."""
+def run_keys(words: list[bytes], starts: np.ndarray, common: np.ndarray, longest: int = LONGEST) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of the runs of each length up to ``longest`` that end at each
+    place, and how many words of the same text stand before it. The key of a
+    word is its id."""
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(42)), np.uint64, len(words)).astype(np.int64)
     keys = [word_ids(hashes, common)]
-    while len(keys) < LONGEST:
+    while len(keys) < longest:
         keys.append(run_key(np.r_[0, keys[-1][:-1]], keys[0]))
     return keys, np.arange(len(words)) - np.repeat(starts, np.diff(np.r_[starts, len(words)]))
 
@@ -101,23 +105,11 @@ def columns(first: int, last: int) -> list[str]:
     return [f"w{i}" for i in range(first, last + 1)]
 
 
-def with_keys(runs: DataFrame, length: int) -> DataFrame:
-    """``runs`` with the key of the words ``w1``, ``w2``... in ``run``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, *others = (batch.column(c).to_numpy() for c in columns(1, length))
-            for word in others:
-                key = run_key(key, word)
-            yield batch.append_column("run", pa.array(key, pa.int64()))
-
-    return runs.mapInArrow(run, StructType([*runs.schema, StructField("run", LongType())]))
-
-
-def key_filter(keyed: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+def key_filter(runs: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A test that holds for every key in ``run``, and for few others unless
     there are very many keys. Its size is fixed."""
     bit = F.pmod("run", F.lit(FILTER_BITS))
-    parts = keyed.groupBy(F.shiftright(bit, 5).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")).toArrow()
+    parts = runs.groupBy(F.shiftright(bit, 5).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 32, np.uint32)
     bits[parts["at"].to_numpy()] = parts["bits"].to_numpy()
 
@@ -140,15 +132,16 @@ def count_words(training: DataFrame) -> DataFrame:
 
 
 def count_runs(training: DataFrame, length: int, common: np.ndarray, may_be_frequent: Callable[[np.ndarray], np.ndarray], parts: int) -> DataFrame:
-    """The frequent runs of ``length`` words, by their ids ``w1``, ``w2``...
-    ``may_be_frequent`` tests the keys of runs one word shorter. The runs are
-    counted in ``parts`` by their keys."""
+    """The frequent runs of ``length`` words: their key ``run``, the ids ``w1``,
+    ``w2``... of their words and how often they occur. ``may_be_frequent`` tests
+    the keys of runs one word shorter. The runs are counted in ``parts`` by
+    their keys."""
     names = [*columns(1, length), "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words, starts in chunks(batch.column(0)):
-                keys, before = run_keys(words, starts, common)
+                keys, before = run_keys(words, starts, common, length)
                 # A run can only be frequent if it is without its first and without its last word.
                 shorter = may_be_frequent(keys[length - 2])
                 ends = np.flatnonzero((before >= length - 1) & shorter & np.r_[False, shorter[:-1]])
@@ -170,10 +163,10 @@ def count_runs(training: DataFrame, length: int, common: np.ndarray, may_be_freq
         _, first, same = np.unique(key, return_index=True, return_inverse=True)
         n = np.bincount(same, n, len(first)).astype(np.int64)
         frequent = n >= LEAST_COUNT
-        return pa.table([*(pa.array(x[first[frequent]]) for x in ids), pa.array(n[frequent])], names)
+        return pa.table([*(pa.array(x[first[frequent]]) for x in (key, *ids)), pa.array(n[frequent])], ["run", *names])
 
     found = training.select(F.col("text").cast("binary")).mapInArrow(run, "part long, " + ", ".join(f"{c} array<long>" for c in names))
-    return found.groupBy("part").applyInArrow(add_up, ", ".join(f"{c} long" for c in names))
+    return found.groupBy("part").applyInArrow(add_up, ", ".join(f"{c} long" for c in ["run", *names]))
 
 
 def with_chances(runs: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
@@ -198,7 +191,7 @@ def with_chances(runs: DataFrame, shorter: DataFrame, length: int) -> tuple[Data
     smoothed = F.log((F.col("n") + F.col("left") * F.exp("chance_after")) / F.col("size"))
     runs = runs.join(states, context, "left").withColumn("chance", F.coalesce(smoothed, "chance_after"))
     change = F.col("chance") - F.coalesce("fallback", F.lit(0.0)) - F.col("chance_after")
-    return runs.select(*columns(1, length), "n", "share", "chance", change.alias("change")), states.select(*context, "fallback")
+    return runs.select("run", *columns(1, length), "n", "share", "chance", change.alias("change")), states.select(*context, "fallback")
 
 
 class Tree(NamedTuple):
@@ -233,18 +226,19 @@ def learn(training: DataFrame) -> Tree:
             yield pa.RecordBatch.from_arrays([pa.array(word_ids(batch.column(0).to_numpy(), common)), batch.column(1)], ["w1", "n"])
 
     chance = F.log((F.col("n") + 1) / F.lit(float(size)))
-    words = counts.mapInArrow(identify, "w1 long, n long").select("w1", "n", (F.col("n") / F.lit(float(max(total, 1)))).alias("share"), chance.alias("chance"), chance.alias("change"))
+    words = stored(counts.mapInArrow(identify, "w1 long, n long"), "runs-1").select(
+        F.col("w1").alias("run"), "w1", "n", (F.col("n") / F.lit(float(max(total, 1)))).alias("share"), chance.alias("chance"), chance.alias("change"))
     levels, tables = [words], []
     for length in range(2, LONGEST + 1):
         shorter = levels[-1].where(F.col("n") >= LEAST_COUNT)
-        found = count_runs(training, length, common, key_filter(with_keys(shorter.select(*columns(1, length - 1)), length - 1)), total // PART_TOKENS + 1)
+        found = count_runs(training, length, common, key_filter(shorter), total // PART_TOKENS + 1)
         runs, states = with_chances(stored(found, f"counts-{length}"), shorter, length)
         levels.append(stored(runs, f"runs-{length}"))
         tables.append(levels[-2].join(states, columns(1, length - 1), "left").withColumn("score", F.col("change") + F.coalesce("fallback", F.lit(0.0))))
     tables.append(levels[-1].withColumn("score", F.col("change")))
-    keyed = [with_keys(t.where((F.lit(length) == 1) | (F.col("score") != 0)).select(
-        *columns(1, length), F.lit(length).alias("length"), "n", F.when(F.lit(length) == 1, F.col("change")).otherwise(0.0).alias("base"), "score"), length)
-        .select("run", "length", "n", "base", "score") for length, t in enumerate(tables, 1)]
+    keyed = [t.where((F.lit(length) == 1) | (F.col("score") != 0)).select(
+        "run", F.lit(length).alias("length"), "n", F.when(F.lit(length) == 1, F.col("change")).otherwise(0.0).alias("base"), "score")
+        for length, t in enumerate(tables, 1)]
     return Tree(stored(keyed[0].union(keyed[1]).union(keyed[2]), "tree"), total, size, common_from, common)
 
 
@@ -280,7 +274,7 @@ def with_tree_scores(documents: DataFrame, tree: Tree) -> DataFrame:
                 yield pa.record_batch([pa.array([xxhash.xxh64_intdigest(str(own[0])) >> 1], pa.int64()), pa.nulls(1, pa.bool_()), *lists], schema=schema)
                 for is_word, key, place in ((True, others[0], places[0]), (False, np.concatenate(others[1:]), np.concatenate(places[1:]))):
                     holder = np.searchsorted(starts, place, "right") - 1
-                    order = np.lexsort((holder, key))
+                    order = np.argsort(key, kind="stable")  # holders of a key stay in order
                     key, holder = key[order], holder[order]
                     single = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (holder[1:] != holder[:-1])][:len(key)])
                     n = np.diff(np.r_[single, len(key)])
