@@ -4,7 +4,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from officina.llm import suffix_tree
@@ -88,3 +91,24 @@ def test_chances_of_all_next_words_add_up_to_one(corpus):
     tree = PlainTree([[*(t or "").split(), "\n"] for t in corpus.values()])
     for context in [c for c in tree.next if c and tree.is_state(c)]:
         assert math.isclose(sum(tree.chance(context, w) for w in [*tree.words, "unseen"]), 1)
+
+
+def test_equal_words_are_hashed_once(monkeypatch):
+    texts, hashed, digest = ["a rose is a Rose is a rose", "is it", None], [], xxhash.xxh64_intdigest
+    monkeypatch.setattr(xxhash, "xxh64_intdigest", lambda word, seed: hashed.append(word) or digest(word, seed))
+    [(_, words, starts)] = suffix_tree.chunks(pa.array(texts, pa.binary()))
+    keys, before = suffix_tree.run_keys(words, starts, np.array([], np.int64))
+    assert sorted(hashed) == [b"\n", b"a", b"is", b"it", b"rose"]
+    assert list(before) == [*range(9), *range(3), 0]
+    assert len({*keys[0]}) == 5 and keys[1][1] == keys[1][4] == keys[1][7] != keys[1][2] and keys[2][2] == keys[2][5] != keys[2][3]
+
+
+def test_words_end_at_spaces_and_texts(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "CHUNK_TOKENS", 4)
+    # Separators and odd bytes made up for the test.
+    texts = [b"end", b"Start\x0b\x0cb", None, b"", b" \t\r\n ", b"\x00 \x08x\x0e \x1c\x85\xa0Y", "É ÉA ".encode(), b"last" * 30, b"z\nz"]
+    got = []
+    for first, words, starts in suffix_tree.chunks(pa.array(texts, pa.binary())):
+        assert first == len(got)
+        got += [part.tolist() for part in np.split(np.array(words.to_pylist(), object), starts[1:])]
+    assert got == [[*(t or b"").lower().split(), b"\n"] for t in texts]
